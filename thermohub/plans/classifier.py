@@ -249,7 +249,7 @@ def score_with_latest_model(
     stored = scored.withColumn("date_enqueued", utc_date("enqueued_time")).withColumn(
         "hour_enqueued", utc_hour("enqueued_time")
     )
-    sinks.replace_partitions(stored, out_path, ["date_enqueued", "hour_enqueued"])
+    sinks.replace_partitions(stored, out_path, ["date_enqueued", "hour_enqueued"], order_by="enqueued_time")
     return sinks.scan_table(spark, out_path).select(*scored.columns)
 
 

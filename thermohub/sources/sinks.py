@@ -45,8 +45,11 @@ def partitioned_append(
     ``fmt`` is a parameter so a lakehouse format can be used where installed.
     With ``table_name`` the table is registered in the catalog at ``path``.
     """
+    # One shuffle per micro-batch groups each partition value's rows, so a
+    # batch writes one file per table partition instead of one per task.
     writer = (
-        stream.writeStream.outputMode("append")
+        stream.repartition(*partition_by)
+        .writeStream.outputMode("append")
         .format(fmt)
         .option("checkpointLocation", checkpoint)
         .partitionBy(*partition_by)
@@ -127,8 +130,17 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``; all others stay untouched."""
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", order_by: str | None = None
+) -> None:
+    """Overwrite only the partitions present in ``df``; all others stay untouched.
+
+    With ``order_by`` (a time column) rows are range-partitioned on it first:
+    each task then writes a contiguous run of table partitions, a few files per
+    partition, and no task holds more than its share of the data.
+    """
+    if order_by:
+        df = df.repartitionByRange(*partition_by, order_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
