@@ -146,17 +146,17 @@ def reject_reason(text: Column, p: Column) -> Column:
 
 
 def payload_kind(text: Column) -> Column:
-    """Dialect of a body: unreadable, scored, direct, edge, status or other."""
-    keys = F.json_object_keys(text)
-
-    def has(key: str) -> Column:
-        return F.array_contains(keys, F.lit(key))
+    """Dialect of a body: unreadable, scored, direct, edge, status or other.
 
+    Keys are tested for presence (a JSON null counts as present).
+    """
+    p = parse_fields(text, {k: "present" for k in ("prediction", "messageId", "messageCount", "status")})
+    unreadable = text.isNull() | (F.length(text) == 0) | p.getField("malformed")
     return (
-        F.when(keys.isNull(), F.lit("unreadable"))
-        .when(has("prediction"), F.lit("scored"))
-        .when(has("messageId"), F.lit("direct"))
-        .when(has("messageCount"), F.lit("edge"))
-        .when(has("status"), F.lit("status"))
+        F.when(unreadable, F.lit("unreadable"))
+        .when(p.getField("prediction"), F.lit("scored"))
+        .when(p.getField("messageId"), F.lit("direct"))
+        .when(p.getField("messageCount"), F.lit("edge"))
+        .when(p.getField("status"), F.lit("status"))
         .otherwise(F.lit("other"))
     )

@@ -23,7 +23,7 @@ CHART_POINTS = 10
 STATE_SCHEMA = "buffer string"
 SNAPSHOT_SCHEMA = (
     "device_id string, rank int, partition int, offset bigint, enqueued_us bigint, "
-    "point_time timestamp_ntz, temperature double, humidity double"
+    "point_time timestamp_ntz, temperature double, humidity double, temperature_nan boolean, humidity_nan boolean"
 )
 
 _COLS = ["enqueued_us", "partition", "offset", "point_us", "temperature", "humidity"]
@@ -67,6 +67,9 @@ def _buffer_updater(n: int):
                 "point_time": pd.to_datetime(kept["point_us"].astype("int64"), unit="us"),
                 "temperature": kept["temperature"].astype("float64"),
                 "humidity": kept["humidity"].astype("float64"),
+                # Arrow turns pandas NaN into null, so NaN readings travel as flags
+                "temperature_nan": kept["temperature"].isna(),
+                "humidity_nan": kept["humidity"].isna(),
             }
         )
 
@@ -86,7 +89,10 @@ def rolling_buffers(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     snapshots = prepared.groupBy("device_id").applyInPandasWithState(
         _buffer_updater(n), SNAPSHOT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+    nan = F.lit(float("nan"))
     return snapshots.select(
         "device_id", "rank", "partition", "offset", F.timestamp_micros("enqueued_us").alias("enqueued_time"),
-        "point_time", "temperature", "humidity",
+        "point_time",
+        F.when(F.col("temperature_nan"), nan).otherwise(F.col("temperature")).alias("temperature"),
+        F.when(F.col("humidity_nan"), nan).otherwise(F.col("humidity")).alias("humidity"),
     )
