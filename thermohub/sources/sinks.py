@@ -21,6 +21,11 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 CURATED_PARTITIONS = ("date_enqueued", "hour_enqueued")
 
 
+def _write_tasks(df: DataFrame) -> int:
+    """Writer tasks for a partitioned write: the session's shuffle parallelism."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if processing_time:
         return writer.trigger(processingTime=processing_time)
@@ -45,10 +50,11 @@ def partitioned_append(
     ``fmt`` is a parameter so a lakehouse format can be used where installed.
     With ``table_name`` the table is registered in the catalog at ``path``.
     """
-    # One shuffle per micro-batch groups each partition value's rows, so a
-    # batch writes one file per table partition instead of one per task.
+    # A range shuffle per micro-batch gives each task a contiguous run of table
+    # partitions, so a batch writes about one file per partition instead of one
+    # per task and partition, and a busy hour is split across tasks.
     writer = (
-        stream.repartition(*partition_by)
+        stream.repartitionByRange(_write_tasks(stream), *partition_by)
         .writeStream.outputMode("append")
         .format(fmt)
         .option("checkpointLocation", checkpoint)
@@ -140,7 +146,7 @@ def replace_partitions(
     partition, and no task holds more than its share of the data.
     """
     if order_by:
-        df = df.repartitionByRange(*partition_by, order_by)
+        df = df.repartitionByRange(_write_tasks(df), *partition_by, order_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
