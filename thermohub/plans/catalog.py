@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "scored_telemetry_ingest": streams.scored_telemetry_ingest,
     "stream_anomaly_feed": streams.stream_anomaly_feed,
     "hub_to_curated_ingest": streams.hub_to_curated_ingest,
+    "curated_partition_backfill": streams.curated_partition_backfill,
     "raw_message_archive": streams.raw_message_archive,
     "stream_start_position": streams.stream_start_position,
     "raw_message_tail": streams.raw_message_tail,

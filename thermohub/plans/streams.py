@@ -12,7 +12,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermohub.functions.envelope import utc_date
 from thermohub.operators import model as clf
+from thermohub.operators.readings import curated_telemetry
 from thermohub.sources import sinks, tables
 from thermohub.sources.hub import latest_offsets
 from thermohub.sources.workspace import run_folder
@@ -47,6 +49,39 @@ def curated_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     )
 
 
+def curated_partition_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    from_date: str | None = None,
+    to_date: str | None = None,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Rebuild the curated table's date-hour partitions for arrival dates in [from_date, to_date].
+
+    Only partitions in the range are replaced (dynamic partition overwrite);
+    all others stay as they are, and a rerun gives the same table. Without a
+    table path, a curated table is first ingested from the log so the backfill
+    has existing partitions to leave alone. Without dates, the log's first and
+    last arrival dates are used.
+    """
+    hub = tables.hub_messages(spark, data_dir)
+    if table_path is None:
+        table_path = f"{run_folder(spark, 'backfill')}/curated"
+        sinks.replace_partitions(curated_telemetry(hub), table_path, sinks.CURATED_PARTITIONS, order_by="enqueued_time")
+    if from_date is None or to_date is None:
+        first, last = hub.select(F.min(utc_date("enqueued_time")), F.max(utc_date("enqueued_time"))).first()
+        from_date = from_date or str(first)
+        to_date = to_date or str(last)
+    start = F.lit(f"{from_date}T00:00:00Z").cast("timestamp")
+    end = F.lit(f"{to_date}T00:00:00Z").cast("timestamp") + F.expr("INTERVAL 1 DAY")
+    in_range = hub.where((F.col("enqueued_time") >= start) & (F.col("enqueued_time") < end))
+    sinks.replace_partitions(
+        curated_telemetry(in_range), table_path, sinks.CURATED_PARTITIONS, order_by="enqueued_time"
+    )
+    rebuilt = curated_table(spark, table_path)
+    return rebuilt.where(F.col("date_enqueued").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+
+
 def ingest_resume_after_stop(
     spark: SparkSession, landing_dir: str, work_dir: str | None = None, poll_seconds: float = 0.2, timeout_seconds: float = 600
 ) -> DataFrame:
