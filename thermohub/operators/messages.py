@@ -33,8 +33,13 @@ GATEWAY_HOURLY_CEILING = 3600
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset): repeated exports of a message are identical copies."""
-    return df.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset) of a narrow projection of envelopes.
+
+    Rows sharing a position are identical copies of one message, so every
+    column derived from them is equal too and a keys-only ``distinct`` (a plain
+    hash aggregate with map-side combine) removes exactly the repeats.
+    """
+    return df.distinct()
 
 
 def with_device(envelopes: DataFrame) -> DataFrame:

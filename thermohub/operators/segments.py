@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermohub.functions.envelope import MICROS_PER_HOUR
+from thermohub.sources.workspace import shared_root
 
 BUCKET = "_segment"
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
@@ -44,14 +45,22 @@ def segmented(
     order: Sequence[str],
     specs: Sequence[tuple[str, str | None, str]],
     width_micros: int = DEFAULT_BUCKET_MICROS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add the ``specs`` columns to ``df``; ``order`` must start with ``time_col``.
 
     Rows whose key has nulls are kept; nulls form their own key like any value.
+    ``df`` is read twice (segment windows and segment summaries); with
+    ``materialize`` it is first checkpointed to the session's shared
+    checkpoint folder, so an expensive input (parsing, deduplication) is
+    computed once and a lost executor does not recompute it.
     """
     if not order or order[0] != time_col:
         raise ValueError("order must start with the bucketing time column")
     keys = list(keys)
+    if materialize:
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     df = df.withColumn(BUCKET, bucket_of(time_col, width_micros))
     seg = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     ord_struct = F.struct(*[F.col(c) for c in order])
