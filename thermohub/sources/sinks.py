@@ -44,6 +44,7 @@ def partitioned_append(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    order_by: str | None = None,
 ) -> StreamingQuery:
     """Append a stream to a table partitioned by ``partition_by``.
 
@@ -51,10 +52,12 @@ def partitioned_append(
     With ``table_name`` the table is registered in the catalog at ``path``.
     """
     # A range shuffle per micro-batch gives each task a contiguous run of table
-    # partitions, so a batch writes about one file per partition instead of one
-    # per task and partition, and a busy hour is split across tasks.
+    # partitions, so a batch writes a few files per partition instead of one per
+    # task and partition. Ranging on ``order_by`` (a time column) as well splits
+    # a micro-batch that covers a single partition across all tasks.
+    range_cols = [*partition_by, order_by] if order_by else list(partition_by)
     writer = (
-        stream.repartitionByRange(_write_tasks(stream), *partition_by)
+        stream.repartitionByRange(_write_tasks(stream), *range_cols)
         .writeStream.outputMode("append")
         .format(fmt)
         .option("checkpointLocation", checkpoint)

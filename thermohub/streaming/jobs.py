@@ -56,13 +56,16 @@ def ingest_curated(
     if debug_view:
         return sinks.memory_view(curated, debug_view, checkpoint)
     return sinks.partitioned_append(
-        curated, table_path, checkpoint, fmt=fmt, available_now=available_now, processing_time=processing_time
+        curated, table_path, checkpoint, fmt=fmt, available_now=available_now, processing_time=processing_time,
+        order_by="enqueued_time",
     )
 
 
 def ingest_scored(spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
     """Scored gateway messages to a curated table that keeps prediction, confidence and device clock."""
-    return sinks.partitioned_append(scored_telemetry(hub_stream(spark, source)), table_path, checkpoint, fmt=fmt)
+    return sinks.partitioned_append(
+        scored_telemetry(hub_stream(spark, source)), table_path, checkpoint, fmt=fmt, order_by="enqueued_time"
+    )
 
 
 def archive_raw(spark: SparkSession, source: str, archive_path: str, checkpoint: str) -> StreamingQuery:
