@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from thermohub.functions.clock import parse_device_clock
 from thermohub.functions.envelope import body_text, device_id
 from thermohub.functions.payload import parse_fields
-from thermohub.operators.messages import distinct_positions
 
 CHART_POINTS = 10
 
@@ -47,32 +46,42 @@ def device_series(envelopes: DataFrame, device: str) -> DataFrame:
 
 
 def chart_points(envelopes: DataFrame) -> DataFrame:
-    """Points the chart can plot: parsed clock and numeric values, each position once."""
-    pts = series_points(envelopes).where(
+    """Points the chart can plot: parsed clock and numeric values (copies of a message kept)."""
+    return series_points(envelopes).where(
         F.col("point_time").isNotNull() & F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
     )
-    return distinct_positions(pts)
+
+
+def _newest_first() -> list:
+    return [F.desc("enqueued_time"), F.desc("partition"), F.desc("offset")]
+
+_POINT_COLS = ["partition", "offset", "enqueued_time", "point_time", "temperature", "humidity"]
 
 
 def last_n_per_device(envelopes: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     """Each device's newest ``n`` points by arrival, rank 1 the newest.
 
-    ``row_number() <= n`` plans as a partial window-group limit before the
-    shuffle, so each map task forwards at most ``n`` rows per device.
+    Copies of a message share their arrival key, so ``dense_rank() <= n``
+    keeps the ``n`` newest distinct positions with their copies. It plans as a
+    partial window-group limit before the shuffle: each map task forwards at
+    most ``n`` positions per device, and only those few rows are deduplicated.
     """
     pts = chart_points(envelopes).where(F.col("device_id").isNotNull())
-    w = Window.partitionBy("device_id").orderBy(F.desc("enqueued_time"), F.desc("partition"), F.desc("offset"))
+    newest = Window.partitionBy("device_id").orderBy(*_newest_first())
+    top = pts.withColumn("_r", F.dense_rank().over(newest)).where(F.col("_r") <= n)
     return (
-        pts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select("device_id", "rank", "partition", "offset", "enqueued_time", "point_time", "temperature", "humidity")
+        top.select("device_id", F.col("_r").cast("int").alias("rank"), *_POINT_COLS)
+        .distinct()
+        .select("device_id", "rank", *_POINT_COLS)
     )
 
 
 def last_n_global(envelopes: DataFrame, n: int = CHART_POINTS) -> DataFrame:
-    """The newest ``n`` points by arrival across all devices (a top-k, not a sort)."""
-    top = chart_points(envelopes).orderBy(F.desc("enqueued_time"), F.desc("partition"), F.desc("offset")).limit(n)
-    w = Window.orderBy(F.desc("enqueued_time"), F.desc("partition"), F.desc("offset"))
-    return top.withColumn("rank", F.row_number().over(w)).select(
-        "rank", "device_id", "partition", "offset", "enqueued_time", "point_time", "temperature", "humidity"
+    """The newest ``n`` points by arrival across all devices, rank 1 the newest."""
+    newest = Window.orderBy(*_newest_first())
+    top = chart_points(envelopes).withColumn("_r", F.dense_rank().over(newest)).where(F.col("_r") <= n)
+    return (
+        top.select(F.col("_r").cast("int").alias("rank"), "device_id", *_POINT_COLS)
+        .distinct()
+        .select("rank", "device_id", *_POINT_COLS)
     )
