@@ -101,3 +101,17 @@ def test_payload_kind(spark):
 
 def test_known_fields_cover_dialects():
     assert set(KNOWN_FIELDS) == {"messageId", "messageCount", "deviceId", "temperature", "humidity", "timestamp", "prediction", "probability"}
+
+
+def test_int_or_absent_and_lenient(spark):
+    bodies = ['{"prediction": 1}', '{"prediction": null}', '{"x": 1}', '{"prediction": "1"}', '{"prediction": 3000000000}',
+              '{"prediction": 1.0}', '{"temperature": 1, "humidity": 2, "timestamp": 5}']
+    df = spark.createDataFrame([(b,) for b in bodies], "t string")
+    p = parse_fields(F.col("t"), {"prediction": "int_or_absent", "timestamp": "string", "temperature": "double", "humidity": "double"},
+                     lenient=("timestamp",))
+    rows = [r.p for r in df.select(p.alias("p")).collect()]
+    assert [(r.prediction, r.prediction_present, r.malformed) for r in rows] == [
+        (1, True, False), (None, True, False), (None, False, False), (None, True, True), (None, True, True),
+        (None, True, True), (None, False, False),
+    ]
+    assert rows[-1].timestamp is None

@@ -57,3 +57,52 @@ def test_monitor_buffers_equal_batch_last_n(spark):
     streamed = streams.monitor_last_points_stream(spark, data_dir)
     batch = telemetry.last_n_per_device(spark, data_dir)
     assert_same(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns, "monitor")
+
+
+def test_edge_scoring_stream_matches_batch_scoring(spark):
+    import json
+
+    from thermohub.functions.payload import is_reading, parse_fields, reading_fields
+    from thermohub.functions.envelope import body_text, device_id
+    from thermohub.functions.scoring import TELEMETRY_FEATURES, confidence, prediction
+    from thermohub.operators import model as clf
+    from thermohub.plans import streams
+
+    data_dir = str(data_root() / "sf0.01")
+    out = streams.edge_scoring_stream(spark, data_dir)
+    model = clf.resolve_model(tables.model_registry(spark, data_dir), "temp_anomaly_clf")
+    p = parse_fields(body_text(), reading_fields())
+    batch = (
+        tables.hub_messages(spark, data_dir).where(F.col("input_name") == "telemetryInput")
+        .select("partition", "offset", device_id().alias("device_id"), p.alias("p"))
+        .where(is_reading(F.col("p")))
+        .select("partition", "offset", "device_id", F.col("p.temperature").alias("temperature"),
+                F.col("p.humidity").alias("humidity"))
+    )
+    m = model.margin(TELEMETRY_FEATURES)
+    batch = batch.select("*", prediction(m).alias("prediction"), confidence(m).alias("probability"))
+    cols = ["partition", "offset", "device_id", "temperature", "humidity", "prediction", "probability"]
+    assert_same(out.select(*cols).collect(), batch.select(*cols).collect(), cols, "edge scoring")
+    ids = [r.out_message_id for r in out.select("out_message_id").collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_forwarded_bodies_parse_back(spark):
+    import glob
+    import json
+
+    from thermohub.operators import model as clf
+
+    data_dir = str(data_root() / "sf0.01")
+    work = tempfile.mkdtemp(prefix="scoring-")
+    model = clf.resolve_model(tables.model_registry(spark, data_dir), "temp_anomaly_clf")
+    for q in jobs.score_stream(spark, _src(), model, f"{work}/m", f"{work}/r", f"{work}/c", f"{work}/ck"):
+        sinks.run_to_end(q)
+    rows = spark.read.parquet(f"{work}/m").select("body", "temperature", "humidity", "prediction", "probability", "timestamp").collect()
+    for r in rows[:500]:
+        doc = json.loads(r.body)
+        assert set(doc) == {"timestamp", "temperature", "humidity", "prediction", "probability"}
+        assert doc["prediction"] == r.prediction and doc["timestamp"] == r.timestamp
+        assert abs(doc["probability"] - r.probability) < 1e-12
+    rejects = spark.read.parquet(f"{work}/r")
+    assert rejects.where("reason is null").count() == 0

@@ -13,6 +13,8 @@ Field kinds:
 * ``string``: a JSON string, unescaped. Read as a variant so that a number or an
   object under the key gives null instead of its JSON text.
 * ``present``: true when the key exists, whatever its value (JSON null included).
+* ``int_or_absent``: like ``int``, read as a variant, with an extra member
+  ``<key>_present`` telling whether the key exists at all.
 
 ``malformed`` is true when a non-empty body is not one JSON object (a leading
 byte-order mark counts as invalid) or when a requested field holds a value of
@@ -21,7 +23,7 @@ the wrong type or range.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,17 +50,19 @@ _SPARK_TYPES = {
     "double": T.DoubleType(),
     "string": T.VariantType(),
     "present": T.VariantType(),
+    "int_or_absent": T.VariantType(),
 }
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def parse_fields(text: Column, fields: Mapping[str, str]) -> Column:
+def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[str] = ()) -> Column:
     """Parse ``text`` into a struct of the given fields plus ``malformed``.
 
-    ``fields`` maps a wire key to one of ``int``, ``double``, ``string``,
-    ``present``. The result struct has one member per key (typed as described
-    in the module docstring) and a boolean ``malformed``.
+    ``fields`` maps a wire key to one of the kinds above. The result struct has
+    one member per key and a boolean ``malformed``. A wrong-typed value of a
+    key in ``lenient`` (variant-read kinds only) gives null without marking the
+    body malformed.
     """
     schema = T.StructType(
         [T.StructField(name, _SPARK_TYPES[kind]) for name, kind in fields.items()]
@@ -79,8 +83,15 @@ def parse_fields(text: Column, fields: Mapping[str, str]) -> Column:
             wrong_type.append(quoted)
         elif kind == "present":
             value = raw.isNotNull()
+        elif kind == "int_or_absent":
+            value = F.when(F.schema_of_variant(raw) == F.lit("BIGINT"), F.try_variant_get(raw, "$", "int"))
+            if name not in lenient:
+                wrong_type.append(raw.isNotNull() & (F.schema_of_variant(raw) != F.lit("VOID")) & value.isNull())
+            members.append(raw.isNotNull().alias(name + "_present"))
         else:
             value = raw
+        if kind == "string" and name in lenient:
+            wrong_type.pop()
         members.append(value.alias(name))
     nonempty = text.isNotNull() & (F.length(text) > 0)
     malformed = nonempty & (parsed.isNull() | _any(wrong_type))

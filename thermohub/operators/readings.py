@@ -168,12 +168,11 @@ def scored_telemetry(envelopes: DataFrame) -> DataFrame:
     p = parse_fields(
         body_text(),
         {
-            "prediction": "int", "probability": "double", "temperature": "double",
+            "prediction": "int_or_absent", "probability": "double", "temperature": "double",
             "humidity": "double", "timestamp": "string",
         },
     )
-    has_prediction = parse_fields(body_text(), {"prediction": "present"}).getField("prediction")
-    return envelopes.where(has_prediction).select(
+    return envelopes.where(p.getField("prediction_present")).select(
         utc_date("enqueued_time").alias("date_enqueued"),
         utc_hour("enqueued_time").alias("hour_enqueued"),
         "enqueued_time",

@@ -228,10 +228,10 @@ def score_stream(
     """
     env = input_filter(hub_stream(spark, source), input_name)
     text = body_text()
-    p = parse_fields(text, reading_fields({"timestamp": "string"}))
+    p = parse_fields(text, reading_fields({"timestamp": "string"}), lenient=("timestamp",))
     parsed = env.select(
         "partition", "offset", "enqueued_time", device_id().alias("device_id"), p.alias("p"),
-        reject_reason(text, parse_fields(text, reading_fields())).alias("reason"),
+        reject_reason(text, p).alias("reason"),
     )
     scored_in = parsed.where(is_reading(F.col("p")) & F.col("reason").isNull())
     cols = {"ambient_temperature": "p.temperature", "ambient_humidity": "p.humidity"}
