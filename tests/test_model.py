@@ -88,3 +88,9 @@ def test_resolve_newest_and_unknown(spark):
     assert clf.resolve_model(reg, "m").version == 10
     with pytest.raises(LookupError):
         clf.resolve_model(reg, "nope")
+
+
+def test_feature_label_project_orders_features(spark):
+    df = spark.createDataFrame([(1, 20.0, 40.0, 1), (2, None, 40.0, 0), (3, 21.0, 41.0, 2)], SCHEMA)
+    rows = clf.feature_label_project(df).collect()
+    assert len(rows) == 1 and list(rows[0].features) == [20.0, 40.0] and rows[0].label == 1.0

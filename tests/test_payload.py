@@ -115,3 +115,12 @@ def test_int_or_absent_and_lenient(spark):
         (None, True, True), (None, False, False),
     ]
     assert rows[-1].timestamp is None
+
+
+def test_curated_sql_view_equals_dataframe_form(spark):
+    from thermohub.operators.readings import curated_telemetry, curated_telemetry_sql
+
+    df = envelopes(spark, [envelope(b, offset=i) for i, (b, _, _) in enumerate(CASES)])
+    a = sorted(map(repr, curated_telemetry(df).collect()))
+    b = sorted(map(repr, curated_telemetry_sql(df, "cases_view").collect()))
+    assert a == b

@@ -88,7 +88,6 @@ def test_edge_scoring_stream_matches_batch_scoring(spark):
 
 
 def test_forwarded_bodies_parse_back(spark):
-    import glob
     import json
 
     from thermohub.operators import model as clf

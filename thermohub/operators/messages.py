@@ -46,6 +46,16 @@ def with_device(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumn("device_id", device_id())
 
 
+def envelope_project(envelopes: DataFrame) -> DataFrame:
+    """Arrival time, sender and body: the envelope fields the curated table is built from."""
+    return envelopes.select("enqueued_time", device_id().alias("device_id"), "body")
+
+
+def device_filter(df: DataFrame, device: str) -> DataFrame:
+    """One device's rows (exact match on ``device_id``)."""
+    return df.where(F.col("device_id") == F.lit(device))
+
+
 def input_filter(envelopes: DataFrame, name: str = TELEMETRY_INPUT) -> DataFrame:
     """Keep messages addressed to input ``name`` (exact, case-sensitive)."""
     return envelopes.where(F.col("input_name") == F.lit(name))

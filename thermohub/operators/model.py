@@ -169,6 +169,14 @@ def train_test_split(df: DataFrame, key: str = "row_id", test_size: float = 0.25
 # ---------------------------------------------------------------- fit
 
 
+def feature_label_project(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label: str = LABEL) -> DataFrame:
+    """(features, label): the feature vector in registry order and the label as a double."""
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(
+        fit_rows(df, features, label)
+    )
+    return assembled.select("features", F.col(label).cast("double").alias("label"))
+
+
 def class_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
     return {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
 

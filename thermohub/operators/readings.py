@@ -163,6 +163,27 @@ def curated_telemetry(envelopes: DataFrame) -> DataFrame:
     )
 
 
+# The curated projection as SQL over a view of decoded envelopes: arrival date and hour added.
+CURATED_VIEW_SQL = """
+SELECT message_id,
+       date_from_unix_date(CAST(floor(unix_micros(enqueued_time) / 86400000000) AS INT)) AS date_enqueued,
+       CAST(pmod(floor(unix_micros(enqueued_time) / 3600000000), 24) AS INT) AS hour_enqueued,
+       enqueued_time, device_id, temperature, humidity
+FROM {view}
+"""
+
+
+def curated_telemetry_sql(envelopes: DataFrame, view: str = "hub_decoded") -> DataFrame:
+    """The curated rows through SQL: decoded envelopes are registered as a temporary view
+    and the arrival date and hour are added in a query, which works on a stream as well."""
+    p = parse_fields(body_text(), {"messageId": "int", "temperature": "double", "humidity": "double"})
+    envelopes.select(
+        p.getField("messageId").alias("message_id"), "enqueued_time", device_id().alias("device_id"),
+        p.getField("temperature").alias("temperature"), p.getField("humidity").alias("humidity"),
+    ).createOrReplaceTempView(view)
+    return envelopes.sparkSession.sql(CURATED_VIEW_SQL.format(view=view))
+
+
 def scored_telemetry(envelopes: DataFrame) -> DataFrame:
     """Curated rows of the gateways' scored messages, keeping prediction, confidence and device clock."""
     p = parse_fields(
@@ -273,3 +294,49 @@ def sensor_read_failure_rate(samples: DataFrame) -> DataFrame:
     ).select(
         "device_id", "day", "sensor", "n_attempts", "n_failed", (F.col("n_failed") / F.col("n_attempts")).alias("failure_rate")
     )
+
+
+# Values failing sensors report instead of a reading (temperatures of exactly
+# 85.0 and -40.0 degrees), and the humidity ceiling above which a reading is impossible.
+FAULT_TEMPERATURES = (85.0, -40.0)
+MAX_HUMIDITY = 100.0
+
+
+def sensor_fault_readings(envelopes: DataFrame) -> DataFrame:
+    """Per device and UTC day, usable readings that carry a sensor fault value."""
+    r = readings(envelopes)
+    t, h = F.col("temperature"), F.col("humidity")
+    return (
+        r.groupBy("device_id", utc_date("enqueued_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count(F.when(t == F.lit(FAULT_TEMPERATURES[0]), 1)).alias("n_temperature_85"),
+            F.count(F.when(t == F.lit(FAULT_TEMPERATURES[1]), 1)).alias("n_temperature_minus_40"),
+            F.count(F.when(h > F.lit(MAX_HUMIDITY), 1)).alias("n_humidity_over_100"),
+            F.count(F.when(t.isin(*FAULT_TEMPERATURES) | (h > F.lit(MAX_HUMIDITY)), 1)).alias("n_faulty"),
+        )
+        .withColumn("fault_share", F.col("n_faulty") / F.col("n_readings"))
+    )
+
+
+def alert_property_mismatch(envelopes: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Per device, readings whose own ``temperatureAlert`` property disagrees with the alert rule.
+
+    Direct devices compute the flag themselves; a mismatch points at firmware
+    with another threshold or comparison. Only readings carrying the property count.
+    """
+    p = parse_fields(body_text(), reading_fields())
+    rows = distinct_positions(
+        envelopes.select(
+            "partition", "offset", device_id().alias("device_id"),
+            F.col("properties").getItem("temperatureAlert").alias("sent"),
+            p.alias("p"),
+        ).where(is_reading(F.col("p")) & F.col("sent").isNotNull())
+        .select("partition", "offset", "device_id", "sent", alert_property(alert_flag(F.col("p.temperature"), threshold)).alias("rule"))
+    )
+    return rows.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_flagged_readings"),
+        F.count(F.when(F.col("sent") != F.col("rule"), 1)).alias("n_mismatches"),
+        F.count(F.when((F.col("sent") == "true") & (F.col("rule") == "false"), 1)).alias("n_false_alerts"),
+        F.count(F.when((F.col("sent") == "false") & (F.col("rule") == "true"), 1)).alias("n_missed_alerts"),
+    )

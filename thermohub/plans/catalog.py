@@ -40,6 +40,8 @@ JOBS: dict[str, Job] = {
     "dialect_mix_by_device": telemetry.dialect_mix_by_device,
     "message_id_gaps": telemetry.message_id_gaps,
     "expired_message_summary": telemetry.expired_message_summary,
+    "sensor_fault_readings": telemetry.sensor_fault_readings,
+    "alert_property_mismatch": telemetry.alert_property_mismatch,
     # device logs
     "start_stop_gate": devices.start_stop_gate,
     "message_sequence": devices.message_sequence,

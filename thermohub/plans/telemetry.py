@@ -170,3 +170,13 @@ def expired_message_summary(
 ) -> DataFrame:
     """Messages per device and day that exceeded the offline limit."""
     return messages.expired_message_summary(_hub(spark, data_dir), ttl_seconds)
+
+
+def sensor_fault_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings at sensor fault values per device and day."""
+    return readings.sensor_fault_readings(_hub(spark, data_dir))
+
+
+def alert_property_mismatch(spark: SparkSession, data_dir: str, threshold: float = readings.ALERT_THRESHOLD) -> DataFrame:
+    """Direct devices' own alert flags checked against the alert rule."""
+    return readings.alert_property_mismatch(_hub(spark, data_dir), threshold)

@@ -226,7 +226,10 @@ def score_stream(
     message with a fresh UUID to ``output``. Messages received on the input are
     counted in a third query.
     """
-    env = input_filter(hub_stream(spark, source), input_name)
+    # per-batch count of messages received on the input, reported in the query progress
+    env = input_filter(hub_stream(spark, source), input_name).observe(
+        "received", F.count(F.lit(1)).alias("n_received")
+    )
     text = body_text()
     p = parse_fields(text, reading_fields({"timestamp": "string"}), lenient=("timestamp",))
     parsed = env.select(
