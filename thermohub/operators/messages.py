@@ -78,14 +78,16 @@ def redelivered_messages(envelopes: DataFrame) -> DataFrame:
     rows = envelopes.select(
         device_id().alias("device_id"), message_id().alias("message_id"), "partition", "offset"
     )
-    per_position = rows.groupBy("device_id", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("n"), F.first("message_id").alias("message_id")
+    # Copies of a position share its message id, so grouping on it is exact.
+    per_position = rows.groupBy("device_id", "partition", "offset", "message_id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_position.groupBy("device_id", "message_id").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("positions")
     )
-    per_device = per_position.groupBy("device_id").agg(
+    per_device = per_id.groupBy("device_id").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_positions"),
-        F.count("message_id").alias("n_with_id"),
-        F.count_distinct("message_id").alias("n_ids"),
+        F.sum("positions").cast("bigint").alias("n_positions"),
+        F.sum(F.when(F.col("message_id").isNotNull(), F.col("positions")).otherwise(0)).cast("bigint").alias("n_with_id"),
+        F.count("message_id").alias("n_ids"),
     )
     return per_device.select(
         "device_id",

@@ -90,13 +90,22 @@ def daily_fleet_summary(envelopes: DataFrame, threshold: float = ALERT_THRESHOLD
             is_reading(p).alias("ok"),
         )
     )
-    return rows.groupBy(utc_date("enqueued_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_distinct("device_id").alias("n_devices"),
-        F.count(F.when(F.col("ok"), 1)).alias("n_readings"),
-        F.count(F.when(~F.col("ok"), 1)).alias("n_unusable"),
-        F.avg("t").alias("avg_temperature"),
-        F.count(F.when(F.col("t") > F.lit(float(threshold)), 1)).alias("n_alerts"),
+    # Aggregate per (day, device) first: map-side combine leaves one small row per
+    # device and day, and the distinct device count needs no row expansion.
+    per_device = rows.groupBy(utc_date("enqueued_time").alias("day"), "device_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("ok"), 1)).alias("ok"),
+        F.sum("t").alias("t_sum"),
+        F.count("t").alias("t_n"),
+        F.count(F.when(F.col("t") > F.lit(float(threshold)), 1)).alias("alerts"),
+    )
+    return per_device.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("n_messages"),
+        F.count("device_id").alias("n_devices"),
+        F.sum("ok").cast("bigint").alias("n_readings"),
+        (F.sum("n") - F.sum("ok")).cast("bigint").alias("n_unusable"),
+        F.try_divide(F.sum("t_sum"), F.sum("t_n")).alias("avg_temperature"),
+        F.sum("alerts").cast("bigint").alias("n_alerts"),
     )
 
 
@@ -253,8 +262,11 @@ def quarantine_reason_summary(envelopes: DataFrame) -> DataFrame:
             "partition", "offset", "enqueued_time", device_id().alias("device_id"), reject_reason(text, p).alias("reason")
         ).where(F.col("reason").isNotNull())
     )
-    return rows.groupBy(utc_date("enqueued_time").alias("day"), "reason").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.count_distinct("device_id").alias("n_devices")
+    per_device = rows.groupBy(utc_date("enqueued_time").alias("day"), "reason", "device_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_device.groupBy("day", "reason").agg(
+        F.sum("n").cast("bigint").alias("n_messages"), F.count("device_id").alias("n_devices")
     )
 
 
@@ -264,9 +276,10 @@ def message_id_gaps(envelopes: DataFrame) -> DataFrame:
     rows = envelopes.select(device_id().alias("device_id"), p.getField("messageId").alias("mid")).where(
         F.col("device_id").isNotNull() & F.col("mid").isNotNull()
     )
-    out = rows.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("mid").alias("n_ids"),
+    per_id = rows.groupBy("device_id", "mid").agg(F.count(F.lit(1)).alias("n"))
+    out = per_id.groupBy("device_id").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_ids"),
         F.min("mid").alias("min_id"),
         F.max("mid").alias("max_id"),
     )
