@@ -29,7 +29,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermohub.functions.envelope import body_text
 
 CORRUPT = "_corrupt_record"
 
@@ -112,11 +111,6 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def decode_body(fields: Mapping[str, str], body: str = "body") -> Column:
-    """``parse_fields`` over an envelope's binary body."""
-    return parse_fields(body_text(body), fields)
-
-
 def reading_fields(extra: Mapping[str, str] | None = None) -> dict[str, str]:
     """Temperature and humidity, plus any extra fields a job carries along."""
     out = {"temperature": "double", "humidity": "double"}

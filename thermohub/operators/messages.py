@@ -42,10 +42,6 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def with_device(envelopes: DataFrame) -> DataFrame:
-    return envelopes.withColumn("device_id", device_id())
-
-
 def envelope_project(envelopes: DataFrame) -> DataFrame:
     """Arrival time, sender and body: the envelope fields the curated table is built from."""
     return envelopes.select("enqueued_time", device_id().alias("device_id"), "body")
@@ -242,7 +238,3 @@ def device_offline_gaps(envelopes: DataFrame, threshold_seconds: float = 600) ->
     return with_prev.where(gap > F.lit(float(threshold_seconds))).select(
         "device_id", "gap_start", F.col("enqueued_time").alias("gap_end"), gap.alias("gap_seconds")
     )
-
-
-def lag_seconds_col() -> Column:
-    return seconds_between("enqueued_time", "created_time")

@@ -246,21 +246,12 @@ def score_stream(
         prediction(margin).alias("prediction"),
         confidence(margin).alias("probability"),
     )
-    messages = scored_in.select(
-        "partition", "offset", "device_id", payload.alias("payload"),
-    ).select(
-        "partition", "offset", "device_id", "payload.*",
-        F.to_json(F.col("payload"), {"ignoreNullFields": "false"}).alias("body"),
-        F.expr("uuid()").alias("out_message_id"),
-        F.lit(output).alias("output"),
-    )
-    q_out = (
-        messages.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/scored")
-        .partitionBy("output")
-        .trigger(availableNow=True)
-        .start(out_path)
+    messages = (
+        scored_in.select("partition", "offset", "device_id", payload.alias("payload"))
+        .select("partition", "offset", "device_id", "payload.*", *sinks.encode_message(F.col("payload"), output))
+        .withColumnRenamed("message_id", "out_message_id")
     )
+    q_out = sinks.message_files(messages, out_path, f"{checkpoint}/scored", fmt="parquet")
     rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "device_id", "reason")
     q_rej = (
         rejects.writeStream.format("parquet")
