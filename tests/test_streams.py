@@ -105,3 +105,50 @@ def test_forwarded_bodies_parse_back(spark):
         assert abs(doc["probability"] - r.probability) < 1e-12
     rejects = spark.read.parquet(f"{work}/r")
     assert rejects.where("reason is null").count() == 0
+
+
+def _landing(spark, files=4):
+    """The log rewritten as several files by row position, so copies of a message may land in different files."""
+    landing = tempfile.mkdtemp(prefix="landing-") + "/log"
+    hub = tables.hub_messages(spark, str(data_root() / "sf0.01"))
+    tagged = hub.withColumn("_f", F.pmod(F.monotonically_increasing_id(), F.lit(files)))
+    for i in range(files):
+        tagged.where(F.col("_f") == i).drop("_f").coalesce(1).write.mode("append").parquet(landing)
+    return landing
+
+
+def test_stateful_jobs_across_many_batches_equal_batch(spark):
+    from thermohub.functions.envelope import device_id, hour_start
+    from thermohub.operators.readings import readings
+
+    data_dir = str(data_root() / "sf0.01")
+    landing = _landing(spark)
+    work = tempfile.mkdtemp(prefix="multi-")
+    q = jobs.count_alerts(spark, landing, f"{work}/alerts", f"{work}/ck1", max_files_per_trigger=1)
+    sinks.run_to_end(q)
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 4
+    streamed = current_state(read_changelog(spark, f"{work}/alerts"), ["device_id", "hour_start"])
+    batch = (
+        readings(tables.hub_messages(spark, data_dir)).where("temperature > 30")
+        .groupBy("device_id", hour_start("enqueued_time").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("n_alerts"), F.max("temperature").alias("max_temperature"))
+    )
+    assert_same(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns, "alerts multi-batch")
+
+    sinks.run_to_end(jobs.track_last_seen(spark, landing, f"{work}/seen", f"{work}/ck2", max_files_per_trigger=1))
+    seen = current_state(read_changelog(spark, f"{work}/seen"), ["device_id"])
+    hub = tables.hub_messages(spark, data_dir).select("partition", "offset", "enqueued_time", device_id().alias("device_id"))
+    want = (
+        hub.where("device_id is not null").distinct().groupBy("device_id")
+        .agg(F.min("enqueued_time").alias("first_seen"), F.max("enqueued_time").alias("last_seen"), F.count(F.lit(1)).alias("n_messages"))
+    )
+    assert_same(seen.collect(), want.select(*seen.columns).collect(), seen.columns, "last seen multi-batch")
+
+    from thermohub.streaming.changelog import current_snapshots
+
+    sinks.run_to_end(jobs.monitor_buffers(spark, landing, f"{work}/buf", f"{work}/ck3", max_files_per_trigger=1))
+    buffers = current_snapshots(read_changelog(spark, f"{work}/buf"), ["device_id"]).select(
+        "device_id", "rank", "partition", "offset", "enqueued_time", "point_time", "temperature", "humidity"
+    )
+    last_n = telemetry.last_n_per_device(spark, data_dir)
+    assert_same(buffers.collect(), last_n.select(*buffers.columns).collect(), buffers.columns, "buffers multi-batch")

@@ -3,8 +3,9 @@
 A pattern matches a source exactly, or, ending in ``*``, as a prefix of it.
 Route tables are small and fixed, so they are broadcast after a size check and
 matched with a nested-loop condition. A large route table falls back to two
-equi-joins: exact patterns on the source, wildcard prefixes on every prefix of
-the source, so no pair of (message, route) is ever compared blindly.
+equi-joins: exact patterns on the source, and wildcard prefixes on the source's
+prefixes of the lengths those patterns have, so no pair of (message, route) is
+compared blindly.
 """
 
 from __future__ import annotations
@@ -46,10 +47,14 @@ def route_messages(envelopes: DataFrame, routes: DataFrame, route_limit: int = B
     exact = envelopes.join(
         parts.where(~F.col("wildcard")), envelopes["source"] == F.col("match_text"), "inner"
     ).drop("wildcard", "match_text")
-    prefixed = envelopes.withColumn(
-        "_prefix",
-        F.explode(F.transform(F.sequence(F.lit(0), F.length("source")), lambda i: F.substring("source", 1, i))),
+    # Only the prefix lengths that wildcard routes use (bounded by the longest pattern).
+    lengths = sorted(
+        r[0] for r in parts.where(F.col("wildcard")).select(F.length("match_text")).distinct().collect()
     )
+    if not lengths:
+        return exact
+    candidates = F.array(*[F.when(F.length("source") >= n, F.substring("source", 1, n)) for n in lengths])
+    prefixed = envelopes.withColumn("_prefix", F.explode(F.filter(candidates, lambda x: x.isNotNull())))
     wild = prefixed.join(
         parts.where(F.col("wildcard")), F.col("_prefix") == F.col("match_text"), "inner"
     ).drop("wildcard", "match_text", "_prefix")

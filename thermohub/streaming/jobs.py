@@ -97,9 +97,13 @@ def read_from_position(
     )
 
 
-def count_messages(spark: SparkSession, source: str, out_path: str, checkpoint: str, **trigger) -> StreamingQuery:
+def count_messages(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, **trigger,
+) -> StreamingQuery:
     """Running message count per (partition, input_name), every row counted, before parsing."""
-    counts = hub_stream(spark, source).groupBy("partition", "input_name").agg(F.count(F.lit(1)).alias("n_messages"))
+    stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    counts = stream.groupBy("partition", "input_name").agg(F.count(F.lit(1)).alias("n_messages"))
     return changelog_sink(counts, out_path, checkpoint, **trigger)
 
 
@@ -110,9 +114,11 @@ def count_alerts(
     checkpoint: str,
     threshold: float = ALERT_THRESHOLD,
     dedup_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running over-threshold reading count and peak per device and hour."""
-    r = dedup_positions(readings(hub_stream(spark, source), dedup=False), dedup_horizon)
+    stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    r = dedup_positions(readings(stream, dedup=False), dedup_horizon)
     alerts = r.where(F.col("temperature") > F.lit(float(threshold)))
     counts = alerts.groupBy("device_id", hour_start("enqueued_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_alerts"), F.max("temperature").alias("max_temperature")
@@ -121,10 +127,12 @@ def count_alerts(
 
 
 def track_last_seen(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, dedup_horizon: str | None = None
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, dedup_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """First and last arrival and message total per device; late rows never move last_seen back."""
-    rows = hub_stream(spark, source).select("partition", "offset", "enqueued_time", device_id().alias("device_id"))
+    stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    rows = stream.select("partition", "offset", "enqueued_time", device_id().alias("device_id"))
     rows = dedup_positions(rows.where(F.col("device_id").isNotNull()), dedup_horizon)
     seen = rows.groupBy("device_id").agg(
         F.min("enqueued_time").alias("first_seen"),
@@ -141,9 +149,11 @@ def window_averages(
     checkpoint: str,
     window: str = "5 minutes",
     dedup_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Tumbling-window (epoch-aligned) averages per device; late readings update their window."""
-    r = dedup_positions(readings(hub_stream(spark, source), dedup=False), dedup_horizon)
+    stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    r = dedup_positions(readings(stream, dedup=False), dedup_horizon)
     win = F.window("enqueued_time", window)
     agg = r.groupBy("device_id", win.alias("w")).agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -164,12 +174,13 @@ def anomaly_feed(
     checkpoint: str,
     min_probability: float = 0.5,
     dedup_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Confident anomaly verdicts from the gateways, each position once, appended to a folder."""
     p = parse_fields(
         body_text(), {"prediction": "int", "probability": "double", "temperature": "double", "humidity": "double", "timestamp": "string"}
     )
-    rows = hub_stream(spark, source).select(
+    rows = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger).select(
         "partition", "offset", "enqueued_time", device_id().alias("device_id"), p.alias("p")
     ).where(
         (F.col("p.prediction") == 1)
@@ -189,12 +200,14 @@ def anomaly_feed(
     )
 
 
-def first_deliveries(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> StreamingQuery:
+def first_deliveries(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
     """One row per message identity, the first delivery by arrival order, however late copies come.
 
     Identity is (device id, message id) when both are present, else the position.
     """
-    env = hub_stream(spark, source).select(
+    env = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger).select(
         device_id().alias("device_id"), message_id().alias("message_id"), "partition", "offset", "enqueued_time", "body"
     )
     has_ids = F.col("device_id").isNotNull() & F.col("message_id").isNotNull()
@@ -265,10 +278,16 @@ def score_stream(
 
 
 def monitor_buffers(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, n: int = CHART_POINTS, **trigger
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    n: int = CHART_POINTS,
+    max_files_per_trigger: int | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """Per-device rolling chart buffers from the stream, one snapshot per changed device per batch."""
-    pts = series_points(hub_stream(spark, source)).where(
+    pts = series_points(hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)).where(
         F.col("device_id").isNotNull() & F.col("point_time").isNotNull()
         & F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
     )
