@@ -9,7 +9,7 @@ from tests.helpers import envelope, envelopes
 from thermohub.functions.payload import KNOWN_FIELDS, parse_fields, payload_kind, reading_fields, reject_reason
 from thermohub.operators.readings import bad_record_quarantine, payload_parse, temperature_alert
 
-# Each case: body, (messageId, temperature, humidity), malformed
+# Made up for the test, broken bodies included. Each case: body, (messageId, temperature, humidity), malformed
 CASES = [
     ('{"messageId":1,"deviceId":"x","temperature":21.5,"humidity":40.25}', (1, 21.5, 40.25), False),
     ('{"messageCount":0,"humidity":41,"temperature":22}', (None, 22.0, 41.0), False),

@@ -207,10 +207,15 @@ def anomaly_model_training(
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     training_set_stage(spark, data_dir, work_dir)
     staged = sinks.scan_table(spark, f"{work_dir}/training_set", schema=tables.ANOMALY_TRAINING)
-    split = clf.train_test_split(staged, "row_id", test_size, seed)
+    # The split is stored beside the staged set: it is computed once, read by the fit
+    # and the evaluation, and records which rows were held out.
+    sinks.stage_table(clf.train_test_split(staged, "row_id", test_size, seed), f"{work_dir}/training_split")
+    split = sinks.scan_table(spark, f"{work_dir}/training_split")
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     fitted_model, fitted, counts = clf.logistic_fit(train, c, name=name)
-    conf = clf.confusion(clf.predict(test, fitted_model, TRAINING_FEATURES))
+    # at most classes x classes rows
+    conf_rows = clf.confusion(clf.predict(test, fitted_model, TRAINING_FEATURES)).collect()
+    conf = spark.createDataFrame(conf_rows, "label int, prediction int, n bigint")
     report = clf.evaluation_report(conf, run_id)
     sinks.append_table(report, f"{work_dir}/run_metrics")
     acc_row = clf.accuracy_of(conf).collect()[0]
