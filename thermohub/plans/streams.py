@@ -67,7 +67,7 @@ def curated_partition_backfill(
     hub = tables.hub_messages(spark, data_dir)
     if table_path is None:
         table_path = f"{run_folder(spark, 'backfill')}/curated"
-        sinks.replace_partitions(curated_telemetry(hub), table_path, sinks.CURATED_PARTITIONS, order_by="enqueued_time")
+        sinks.replace_partitions(curated_telemetry(sinks.range_by_time(hub)), table_path, sinks.CURATED_PARTITIONS)
     if from_date is None or to_date is None:
         first, last = hub.select(F.min(utc_date("enqueued_time")), F.max(utc_date("enqueued_time"))).first()
         from_date = from_date or str(first)
@@ -75,9 +75,7 @@ def curated_partition_backfill(
     start = F.lit(f"{from_date}T00:00:00Z").cast("timestamp")
     end = F.lit(f"{to_date}T00:00:00Z").cast("timestamp") + F.expr("INTERVAL 1 DAY")
     in_range = hub.where((F.col("enqueued_time") >= start) & (F.col("enqueued_time") < end))
-    sinks.replace_partitions(
-        curated_telemetry(in_range), table_path, sinks.CURATED_PARTITIONS, order_by="enqueued_time"
-    )
+    sinks.replace_partitions(curated_telemetry(sinks.range_by_time(in_range)), table_path, sinks.CURATED_PARTITIONS)
     rebuilt = curated_table(spark, table_path)
     return rebuilt.where(F.col("date_enqueued").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
 

@@ -26,6 +26,16 @@ def _write_tasks(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def range_by_time(df: DataFrame, time_col: str = "enqueued_time") -> DataFrame:
+    """Range-partition raw rows on a time column before they are parsed.
+
+    Tables partitioned by date and hour of that column then get contiguous
+    runs of hours per writer task, and the range sampling pass reads the raw
+    rows without parsing them a second time.
+    """
+    return df.repartitionByRange(_write_tasks(df), time_col)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if processing_time:
         return writer.trigger(processingTime=processing_time)
@@ -45,6 +55,7 @@ def partitioned_append(
     processing_time: str | None = None,
     query_name: str | None = None,
     order_by: str | None = None,
+    prepartitioned: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a table partitioned by ``partition_by``.
 
@@ -54,11 +65,13 @@ def partitioned_append(
     # A range shuffle per micro-batch gives each task a contiguous run of table
     # partitions, so a batch writes a few files per partition instead of one per
     # task and partition. Ranging on ``order_by`` (a time column) as well splits
-    # a micro-batch that covers a single partition across all tasks.
-    range_cols = [*partition_by, order_by] if order_by else list(partition_by)
+    # a micro-batch that covers a single partition across all tasks. Callers that
+    # already ranged the rows (see ``range_by_time``) pass ``prepartitioned``.
+    if not prepartitioned:
+        range_cols = [*partition_by, order_by] if order_by else list(partition_by)
+        stream = stream.repartitionByRange(_write_tasks(stream), *range_cols)
     writer = (
-        stream.repartitionByRange(_write_tasks(stream), *range_cols)
-        .writeStream.outputMode("append")
+        stream.writeStream.outputMode("append")
         .format(fmt)
         .option("checkpointLocation", checkpoint)
         .partitionBy(*partition_by)

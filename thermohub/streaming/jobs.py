@@ -52,20 +52,20 @@ def ingest_curated(
 
     With ``debug_view`` the rows go to an in-memory view of that name instead.
     """
-    curated = curated_telemetry(hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     if debug_view:
-        return sinks.memory_view(curated, debug_view, checkpoint)
+        return sinks.memory_view(curated_telemetry(stream), debug_view, checkpoint)
+    curated = curated_telemetry(sinks.range_by_time(stream))
     return sinks.partitioned_append(
         curated, table_path, checkpoint, fmt=fmt, available_now=available_now, processing_time=processing_time,
-        order_by="enqueued_time",
+        prepartitioned=True,
     )
 
 
 def ingest_scored(spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
     """Scored gateway messages to a curated table that keeps prediction, confidence and device clock."""
-    return sinks.partitioned_append(
-        scored_telemetry(hub_stream(spark, source)), table_path, checkpoint, fmt=fmt, order_by="enqueued_time"
-    )
+    scored = scored_telemetry(sinks.range_by_time(hub_stream(spark, source)))
+    return sinks.partitioned_append(scored, table_path, checkpoint, fmt=fmt, prepartitioned=True)
 
 
 def archive_raw(spark: SparkSession, source: str, archive_path: str, checkpoint: str) -> StreamingQuery:
