@@ -27,7 +27,7 @@ from thermohub.operators.series import series_points
 from thermohub.sources import sinks
 from thermohub.sources.hub import from_position, hub_stream, raw_tail
 from thermohub.streaming.changelog import changelog_sink
-from thermohub.streaming.monitor import CHART_POINTS, rolling_buffers
+from thermohub.streaming.monitor import CHART_POINTS, partial_top_points, rolling_buffers
 
 
 def dedup_positions(stream: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -291,4 +291,4 @@ def monitor_buffers(
         F.col("device_id").isNotNull() & F.col("point_time").isNotNull()
         & F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
     )
-    return changelog_sink(rolling_buffers(pts, n), out_path, checkpoint, **trigger)
+    return changelog_sink(rolling_buffers(partial_top_points(pts, n), n), out_path, checkpoint, **trigger)

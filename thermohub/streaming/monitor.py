@@ -11,13 +11,19 @@ offset), and a position already in the buffer is ignored.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The pandas functions below run on executors, which need not have this package
+# installed: ship them (and the module constants they use) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHART_POINTS = 10
 
 STATE_SCHEMA = "buffer string"
@@ -76,6 +82,44 @@ def _buffer_updater(n: int):
     return update
 
 
+PARTIAL_SCHEMA = (
+    "device_id string, partition int, offset bigint, enqueued_us bigint, point_time timestamp_ntz, "
+    "temperature double, humidity double, temperature_nan boolean, humidity_nan boolean"
+)
+_ORDER = ["enqueued_us", "partition", "offset"]
+
+
+def _partial_top(n: int):
+    def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for pdf in batches:
+            both = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+            both = both.drop_duplicates(subset=["device_id", "partition", "offset"])
+            kept = both.sort_values(_ORDER, ascending=False).groupby("device_id", sort=False).head(n)
+        if kept is not None and len(kept):
+            yield kept
+
+    return top
+
+
+def partial_top_points(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
+    """Map-side combine for the chart buffers: each input partition keeps only its newest
+    ``n`` distinct points per device, so the shuffle into the per-device state carries at
+    most ``n`` rows per device and partition, however busy the device is."""
+    prepared = points.select(
+        "device_id", "partition", "offset", F.unix_micros("enqueued_time").alias("enqueued_us"), "point_time",
+        "temperature", "humidity",
+        F.isnan("temperature").alias("temperature_nan"), F.isnan("humidity").alias("humidity_nan"),
+    )
+    nan = F.lit(float("nan"))
+    return prepared.mapInPandas(_partial_top(n), PARTIAL_SCHEMA).select(
+        "device_id", "partition", "offset", F.timestamp_micros("enqueued_us").alias("enqueued_time"), "point_time",
+        # Arrow turns pandas NaN into null, so NaN readings travel as flags
+        F.when(F.col("temperature_nan"), nan).otherwise(F.col("temperature")).alias("temperature"),
+        F.when(F.col("humidity_nan"), nan).otherwise(F.col("humidity")).alias("humidity"),
+    )
+
+
 def rolling_buffers(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     """Per-device snapshots of the newest ``n`` points, one snapshot per changed device per batch.
 
