@@ -43,6 +43,12 @@ def hub_stream(
     return reader.load(_stream_path(spark, path))
 
 
+def broker_stream(spark: SparkSession, options: Mapping[str, str], fmt: str = "kafka") -> DataFrame:
+    """Subscribe to the log on a broker (e.g. ``kafka.bootstrap.servers``, ``subscribe``,
+    ``startingOffsets``) and project its records onto envelopes."""
+    return broker_envelopes(spark.readStream.format(fmt).options(**dict(options)).load())
+
+
 def broker_envelopes(records: DataFrame) -> DataFrame:
     """Project Kafka-style records (value, partition, offset, timestamp, headers) onto envelopes.
 
