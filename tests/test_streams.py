@@ -152,3 +152,21 @@ def test_stateful_jobs_across_many_batches_equal_batch(spark):
     )
     last_n = telemetry.last_n_per_device(spark, data_dir)
     assert_same(buffers.collect(), last_n.select(*buffers.columns).collect(), buffers.columns, "buffers multi-batch")
+
+
+def test_bounded_dedup_state_with_a_wide_horizon_loses_nothing(spark):
+    from thermohub.functions.envelope import hour_start
+    from thermohub.operators.readings import readings
+
+    data_dir = str(data_root() / "sf0.01")
+    landing = _landing(spark)
+    work = tempfile.mkdtemp(prefix="horizon-")
+    sinks.run_to_end(jobs.count_alerts(spark, landing, f"{work}/a", f"{work}/ck", dedup_horizon="40 days",
+                                       max_files_per_trigger=1))
+    streamed = current_state(read_changelog(spark, f"{work}/a"), ["device_id", "hour_start"])
+    batch = (
+        readings(tables.hub_messages(spark, data_dir)).where("temperature > 30")
+        .groupBy("device_id", hour_start("enqueued_time").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("n_alerts"), F.max("temperature").alias("max_temperature"))
+    )
+    assert_same(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns, "bounded dedup")
