@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermohub.operators.messages import DIRECT_DEVICE_PREFIX
 from thermohub.operators.segments import segmented
 
-# Command values that change a device's state, and the state each one sets.
+# The only command values that change a device's state (exact, case-sensitive).
 START, STOP = "start", "stop"
 
-DIRECT_DEVICE_PREFIX = "pi-th-"
-
 
 def counting_commands(commands: DataFrame) -> DataFrame:
     """Commands exactly 'start' or 'stop' (case-sensitive, untrimmed); others are ignored."""
@@ -36,14 +35,13 @@ def start_stop_gate(samples: DataFrame, commands: DataFrame) -> DataFrame:
         F.col("command_id").alias("id"),
         F.col("command").alias("state"),
     )
-    sample_cols = [c for c in samples.columns]
     smp = samples.select(
         "device_id",
         F.col("sampled_at").alias("t"),
         F.lit(1).alias("kind"),
         F.col("sample_id").alias("id"),
         F.lit(None).cast("string").alias("state"),
-        F.struct(*sample_cols).alias("sample"),
+        F.struct(*samples.columns).alias("sample"),
     )
     events = cmds.withColumn("sample", F.lit(None).cast(smp.schema["sample"].dataType)).unionByName(smp)
     governed = segmented(events, ["device_id"], "t", ["t", "kind", "id"], [("last", "state", "governing")])
