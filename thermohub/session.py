@@ -14,6 +14,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading the full message log (on the order of 100 TB):
+# 512 MB scan splits keep the JSON parse per task bounded; a high initial shuffle
+# parallelism that adaptive execution coalesces towards 256 MB partitions keeps every
+# shuffle partition within executor memory; skewed partitions are split; streaming
+# state lives in RocksDB so dedup and buffer state can exceed the heap.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def local_session(app: str = "thermohub", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests (no web UI)."""
     builder = (
