@@ -49,7 +49,7 @@ def test_training_publishes_a_loadable_next_version(spark):
     assert registry.count() == tables.model_registry(spark, _dir()).count() + 1
     assert PipelineModel.load(f"{new.path}/pipeline") is not None
     assert classifier.load_model(spark, new.path).coefficients == tuple(row.coefficients)
-    metrics = spark.read.parquet(f"{work}/run_metrics").where("run_id = 'r-test'")
+    metrics = classifier.read_run_metrics(spark, f"{work}/run_metrics").where("run_id = 'r-test'")
     assert sorted(r.row_name for r in metrics.collect()) == ["0", "1", "accuracy", "macro avg", "weighted avg"]
     assert spark.read.parquet(f"{work}/training_set").count() == eligible
 
@@ -77,11 +77,13 @@ def test_unknown_model_is_an_error(spark):
         classifier.latest_model_lookup(spark, _dir(), name="nope")
 
 
-def test_evaluation_report_appends(spark):
+def test_evaluation_report_appends_and_reruns_replace(spark):
     path = f"{tempfile.mkdtemp(prefix='rm-')}/run_metrics"
     classifier.evaluation_report(spark, _dir(), run_id="a", run_metrics_path=path)
     classifier.evaluation_report(spark, _dir(), run_id="b", run_metrics_path=path)
-    assert spark.read.parquet(path).groupBy("run_id").count().count() == 2
+    classifier.evaluation_report(spark, _dir(), run_id="b", run_metrics_path=path)
+    counts = {r.run_id: r["count"] for r in classifier.read_run_metrics(spark, path).groupBy("run_id").count().collect()}
+    assert counts == {"a": 5, "b": 5}
 
 
 def test_training_set_stage_outputs(spark):

@@ -114,8 +114,17 @@ def evaluation_report(
     """The classification report of the newest version, appended to a run_metrics table."""
     report = clf.evaluation_report(clf.confusion(_scored_labelled(spark, data_dir, name)), run_id)
     path = run_metrics_path or f"{run_folder(spark, 'run-metrics')}/run_metrics"
-    sinks.append_table(report, path)
-    return sinks.scan_table(spark, path).where(F.col("run_id") == F.lit(run_id))
+    log_run_metrics(report, path)
+    return read_run_metrics(spark, path).where(F.col("run_id") == F.lit(run_id)).select(*report.columns)
+
+
+def log_run_metrics(report: DataFrame, path: str) -> None:
+    """Store a run's report in the run_metrics table; a rerun of the same run id replaces its rows."""
+    sinks.replace_partitions(report, path, ["run_id"])
+
+
+def read_run_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.scan_table(spark, path, schema=tables.RUN_METRICS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, test_size: float = 0.25, seed: int = 0) -> DataFrame:
@@ -217,7 +226,7 @@ def anomaly_model_training(
     conf_rows = clf.confusion(clf.predict(test, fitted_model, TRAINING_FEATURES)).collect()
     conf = spark.createDataFrame(conf_rows, "label int, prediction int, n bigint")
     report = clf.evaluation_report(conf, run_id)
-    sinks.append_table(report, f"{work_dir}/run_metrics")
+    log_run_metrics(report, f"{work_dir}/run_metrics")
     acc_row = clf.accuracy_of(conf).collect()[0]
     registry = Registry.seeded(spark, f"{work_dir}/registry", _registry(spark, data_dir))
     version = clf.next_version(registry.read(), name)

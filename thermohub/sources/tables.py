@@ -77,6 +77,18 @@ MODEL_REGISTRY = T.StructType(
     ]
 )
 
+# The classification report of training and evaluation runs, one partition per run id.
+RUN_METRICS = T.StructType(
+    [
+        T.StructField("row_name", T.StringType()),
+        T.StructField("precision", T.DoubleType()),
+        T.StructField("recall", T.DoubleType()),
+        T.StructField("f1_score", T.DoubleType()),
+        T.StructField("support", T.DoubleType()),
+        T.StructField("run_id", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "hub_messages": ENVELOPE,
     "sensor_samples": SENSOR_SAMPLES,
