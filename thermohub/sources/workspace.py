@@ -2,8 +2,9 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so a lost executor or a restarted driver finds the
-same state. A session without that setting (a local test) gets a fresh folder
-of its own, set once on the session.
+same state. A local session without that setting (development, tests) gets a
+fresh folder of its own, set once on the session; a cluster session without it
+is an error rather than a machine-local folder.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder: jobs keep checkpoints and tables there"
+            )
         root = tempfile.mkdtemp(prefix="thermohub-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
