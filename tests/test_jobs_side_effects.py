@@ -54,6 +54,17 @@ def test_training_publishes_a_loadable_next_version(spark):
     assert spark.read.parquet(f"{work}/training_set").count() == eligible
 
 
+def test_retried_training_run_registers_once(spark):
+    work = tempfile.mkdtemp(prefix="retry-")
+    first = classifier.anomaly_model_training(spark, _dir(), run_id="r-retry", work_dir=work).first()
+    again = classifier.anomaly_model_training(spark, _dir(), run_id="r-retry", work_dir=work).first()
+    assert first.version == again.version == 11
+    registry = classifier.Registry(spark, f"{work}/registry").read()
+    assert registry.where("name = 'temp_anomaly_clf'").count() == 5
+    other = classifier.anomaly_model_training(spark, _dir(), run_id="r-other", work_dir=work).first()
+    assert other.version == 12
+
+
 def test_holdout_fit_is_close_to_full_fit(spark):
     data = _dir("sf0.1")
     if clf.fit_rows(tables.anomaly_training(spark, data)).count() < 10_000:

@@ -34,10 +34,15 @@ class Registry:
 
     @classmethod
     def seeded(cls, spark: SparkSession, path: str, rows: DataFrame) -> Registry:
-        """A registry at ``path`` holding ``rows`` (replacing anything stored there)."""
-        sinks.stage_table(rows.select(*tables.MODEL_REGISTRY.names), path)
+        """The registry at ``path``, created from ``rows`` only when none is stored there yet."""
+        if not sinks.path_exists(spark, path):
+            sinks.stage_table(rows.select(*tables.MODEL_REGISTRY.names), path)
         return cls(spark, path)
 
+    def find(self, name: str, description: str) -> DataFrame:
+        """Rows of ``name`` registered with exactly ``description``."""
+        return self.read().where((F.col("name") == F.lit(name)) & (F.col("description") == F.lit(description)))
+
     def read(self) -> DataFrame:
         return sinks.scan_table(self.spark, self.path, schema=tables.MODEL_REGISTRY)
 
@@ -229,11 +234,17 @@ def anomaly_model_training(
     log_run_metrics(report, f"{work_dir}/run_metrics")
     acc_row = clf.accuracy_of(conf).collect()[0]
     registry = Registry.seeded(spark, f"{work_dir}/registry", _registry(spark, data_dir))
-    version = clf.next_version(registry.read(), name)
+    # A retried run finds the version it already registered instead of adding another.
+    description = f"trained in {run_id}"
+    earlier = registry.find(name, description).select("version").collect()
+    version = earlier[0]["version"] if earlier else clf.next_version(registry.read(), name)
     path = f"{work_dir}/models/{name}/{version}"
-    model = LinearModel(name, version, fitted_model.features, fitted_model.coefficients, fitted_model.intercept, path, dict(clf.MODEL_TAGS))
+    model = LinearModel(
+        name, version, fitted_model.features, fitted_model.coefficients, fitted_model.intercept, path, dict(clf.MODEL_TAGS)
+    )
     save_model(spark, model, path, fitted)
-    registry.publish(model, f"trained in {run_id}")
+    if not earlier:
+        registry.publish(model, description)
     row = (name, version, list(model.features), list(model.coefficients), model.intercept,
            sum(counts.values()), int(acc_row["n_rows"]), float(acc_row["accuracy"]))
     return spark.createDataFrame(

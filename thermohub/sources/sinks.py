@@ -134,6 +134,13 @@ def message_files(
     return _trigger(writer, available_now, None).start(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder (or file) exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def stage_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a stored table with ``df`` (the previous copy is overwritten)."""
     df.write.mode("overwrite").format(fmt).save(path)
