@@ -170,3 +170,14 @@ def test_bounded_dedup_state_with_a_wide_horizon_loses_nothing(spark):
         .agg(F.count(F.lit(1)).alias("n_alerts"), F.max("temperature").alias("max_temperature"))
     )
     assert_same(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns, "bounded dedup")
+
+
+def test_archive_runs_beside_the_ingest_on_one_source(spark):
+    work = tempfile.mkdtemp(prefix="beside-")
+    ingest = jobs.ingest_curated(spark, _src(), f"{work}/curated", f"{work}/ck-ingest")
+    archive = jobs.archive_raw(spark, _src(), f"{work}/archive", f"{work}/ck-archive")
+    sinks.run_to_end(ingest)
+    sinks.run_to_end(archive)
+    n = tables.hub_messages(spark, str(data_root() / "sf0.01")).count()
+    assert spark.read.parquet(f"{work}/curated").count() == n
+    assert sinks.read_avro_archive(spark, f"{work}/archive").count() == n
