@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermohub.functions.envelope import body_text, device_id
+from thermohub.sources.sinks import file_kind
 from thermohub.sources.tables import ENVELOPE
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
     """File streams list a folder; a single file is turned into a one-file glob."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    if file_kind(spark, path) == "file":
         return path[:-1] + "[" + path[-1] + "]"
     return path
 

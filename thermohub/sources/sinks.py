@@ -7,6 +7,7 @@ log, so a restart never writes a batch twice.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,9 +137,23 @@ def message_files(
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder (or file) exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
+    return file_kind(spark, path) is not None
+
+
+def file_kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'dir', or None when ``path`` does not exist; checked on the session's Hadoop file
+    system, or locally when the session has no JVM gateway (a remote client session)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        local = path.removeprefix("file:")
+        return ("file" if os.path.isfile(local) else "dir") if os.path.exists(local) else None
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    fs = hpath.getFileSystem(conf)
+    if not fs.exists(hpath):
+        return None
+    return "file" if fs.getFileStatus(hpath).isFile() else "dir"
 
 
 def stage_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

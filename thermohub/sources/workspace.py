@@ -20,16 +20,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, setting a local one only when unset."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote client session: only the configured folder can be used
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder: jobs keep checkpoints and tables there"
             )
         root = tempfile.mkdtemp(prefix="thermohub-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
