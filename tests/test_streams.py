@@ -181,3 +181,21 @@ def test_archive_runs_beside_the_ingest_on_one_source(spark):
     n = tables.hub_messages(spark, str(data_root() / "sf0.01")).count()
     assert spark.read.parquet(f"{work}/curated").count() == n
     assert sinks.read_avro_archive(spark, f"{work}/archive").count() == n
+
+
+def test_routing_on_the_stream_equals_the_table(spark):
+    from thermohub.operators.routing import edge_message_routing
+    from thermohub.sources.hub import hub_stream
+
+    data_dir = str(data_root() / "sf0.01")
+    routes = tables.message_routes(spark, data_dir)
+    work = tempfile.mkdtemp(prefix="routing-")
+    stream = edge_message_routing(hub_stream(spark, _src()), routes)
+    q = (
+        stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/ck")
+        .trigger(availableNow=True).start(f"{work}/out")
+    )
+    sinks.run_to_end(q)
+    streamed = spark.read.parquet(f"{work}/out")
+    batch = edge_message_routing(tables.hub_messages(spark, data_dir), routes)
+    assert_same(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns, "routing stream")
