@@ -32,3 +32,20 @@ def test_score_and_monitor_flow(spark):
         sample_id, pred, prob = want[(r.device_id, r.rank)]
         assert r.sample_id == sample_id and r.prediction == pred and math.isclose(r.probability, prob, rel_tol=1e-12)
         assert r.point_time is not None
+
+
+def test_replayed_direct_messages_carry_a_consistent_alert_property(spark):
+    from thermohub.operators.encode import as_envelopes, reading_replay_encode
+    from thermohub.operators.readings import alert_property_mismatch
+
+    data_dir = str(data_root() / "sf0.01")
+    envelopes = as_envelopes(reading_replay_encode(tables.sensor_samples(spark, data_dir)))
+    direct = envelopes.where("system_properties['iothub-connection-device-id'] like 'pi-th-%'")
+    assert direct.where("properties['temperatureAlert'] is null").count() == 0
+    checked = alert_property_mismatch(envelopes).collect()
+    assert checked and all(r.n_mismatches == 0 for r in checked)
+    # NaN readings are not usable readings, so the check leaves them out
+    usable = reading_replay_encode(tables.sensor_samples(spark, data_dir)).where(
+        "device_id like 'pi-th-%' and not isnan(temperature) and not isnan(humidity)"
+    )
+    assert sum(r.n_flagged_readings for r in checked) == usable.count()
