@@ -199,3 +199,16 @@ def test_routing_on_the_stream_equals_the_table(spark):
     streamed = spark.read.parquet(f"{work}/out")
     batch = edge_message_routing(tables.hub_messages(spark, data_dir), routes)
     assert_same(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns, "routing stream")
+
+
+def test_window_averages_restart_adds_no_window(spark):
+    import os
+
+    work = tempfile.mkdtemp(prefix="windows-")
+    sinks.run_to_end(jobs.window_averages(spark, _src(), f"{work}/w", f"{work}/ck"))
+    batches = sorted(os.listdir(f"{work}/w"))
+    first = sorted(map(repr, current_state(read_changelog(spark, f"{work}/w"), ["device_id", "window_start"]).collect()))
+    sinks.run_to_end(jobs.window_averages(spark, _src(), f"{work}/w", f"{work}/ck"))
+    assert sorted(os.listdir(f"{work}/w")) == batches
+    again = sorted(map(repr, current_state(read_changelog(spark, f"{work}/w"), ["device_id", "window_start"]).collect()))
+    assert again == first
