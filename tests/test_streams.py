@@ -212,3 +212,21 @@ def test_window_averages_restart_adds_no_window(spark):
     assert sorted(os.listdir(f"{work}/w")) == batches
     again = sorted(map(repr, current_state(read_changelog(spark, f"{work}/w"), ["device_id", "window_start"]).collect()))
     assert again == first
+
+
+def test_chart_buffers_resume_after_restart_with_new_files(spark):
+    from thermohub.streaming.changelog import current_snapshots
+
+    data_dir = str(data_root() / "sf0.01")
+    landing = tempfile.mkdtemp(prefix="arrive-") + "/log"
+    tagged = tables.hub_messages(spark, data_dir).withColumn("_f", F.pmod(F.monotonically_increasing_id(), F.lit(2)))
+    work = tempfile.mkdtemp(prefix="resume-buffers-")
+    tagged.where("_f = 0").drop("_f").write.parquet(landing)
+    sinks.run_to_end(jobs.monitor_buffers(spark, landing, f"{work}/buf", f"{work}/ck"))
+    tagged.where("_f = 1").drop("_f").write.mode("append").parquet(landing)
+    sinks.run_to_end(jobs.monitor_buffers(spark, landing, f"{work}/buf", f"{work}/ck"))
+    buffers = current_snapshots(read_changelog(spark, f"{work}/buf"), ["device_id"]).select(
+        "device_id", "rank", "partition", "offset", "enqueued_time", "point_time", "temperature", "humidity"
+    )
+    want = telemetry.last_n_per_device(spark, data_dir)
+    assert_same(buffers.collect(), want.select(*buffers.columns).collect(), buffers.columns, "resumed buffers")
