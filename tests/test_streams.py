@@ -230,3 +230,16 @@ def test_chart_buffers_resume_after_restart_with_new_files(spark):
     )
     want = telemetry.last_n_per_device(spark, data_dir)
     assert_same(buffers.collect(), want.select(*buffers.columns).collect(), buffers.columns, "resumed buffers")
+
+
+def test_scored_ingest_and_anomaly_feed_restart_add_nothing(spark):
+    work = tempfile.mkdtemp(prefix="file-sinks-")
+    for _ in range(2):
+        sinks.run_to_end(jobs.ingest_scored(spark, _src(), f"{work}/scored", f"{work}/ck1"))
+        sinks.run_to_end(jobs.anomaly_feed(spark, _src(), f"{work}/feed", f"{work}/ck2"))
+    scored = spark.read.parquet(f"{work}/scored")
+    feed = spark.read.parquet(f"{work}/feed")
+    from thermohub.operators.readings import scored_telemetry
+
+    assert scored.count() == scored_telemetry(tables.hub_messages(spark, str(data_root() / "sf0.01"))).count()
+    assert feed.count() == feed.select("partition", "offset").distinct().count() > 0
