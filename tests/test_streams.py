@@ -243,3 +243,20 @@ def test_scored_ingest_and_anomaly_feed_restart_add_nothing(spark):
 
     assert scored.count() == scored_telemetry(tables.hub_messages(spark, str(data_root() / "sf0.01"))).count()
     assert feed.count() == feed.select("partition", "offset").distinct().count() > 0
+
+
+def test_edge_scoring_restart_forwards_nothing_twice(spark):
+    from thermohub.operators import model as clf
+
+    data_dir = str(data_root() / "sf0.01")
+    model = clf.resolve_model(tables.model_registry(spark, data_dir), "temp_anomaly_clf")
+    work = tempfile.mkdtemp(prefix="scoring-restart-")
+    counts = []
+    for _ in range(2):
+        for q in jobs.score_stream(spark, _src(), model, f"{work}/m", f"{work}/r", f"{work}/c", f"{work}/ck"):
+            sinks.run_to_end(q)
+        counts.append((spark.read.parquet(f"{work}/m").count(), spark.read.parquet(f"{work}/r").count()))
+    assert counts[0] == counts[1]
+    received = current_state(read_changelog(spark, f"{work}/c"), ["input_name"]).first()
+    n_input = tables.hub_messages(spark, data_dir).where("input_name = 'telemetryInput'").count()
+    assert received.n_received == n_input == sum(counts[0])
