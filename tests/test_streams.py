@@ -260,3 +260,12 @@ def test_edge_scoring_restart_forwards_nothing_twice(spark):
     received = current_state(read_changelog(spark, f"{work}/c"), ["input_name"]).first()
     n_input = tables.hub_messages(spark, data_dir).where("input_name = 'telemetryInput'").count()
     assert received.n_received == n_input == sum(counts[0])
+
+
+def test_curated_table_format_is_a_parameter(spark):
+    from thermohub.plans import streams
+
+    data_dir = str(data_root() / "sf0.001")
+    parquet = streams.hub_to_curated_ingest(spark, data_dir)
+    orc = streams.hub_to_curated_ingest(spark, data_dir, fmt="orc")
+    assert sorted(map(repr, orc.collect())) == sorted(map(repr, parquet.collect()))
