@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from thermohub.llm.storage import stored, table
 
 SLICE_ROWS = 512
+#: Characters of a text that the sampled splitters see; a hash of the whole text breaks ties.
+SPLITTER_CHARS = 64
 
 
 def normalised(text: Column) -> Column:
@@ -33,22 +35,23 @@ def exact_copies(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
 
     ``slice_rows`` is the number of copies above which a text is sorted in several slices.
     """
-    texts = docs.select("doc_id", normalised(F.col("text")).alias("norm"))
+    texts = docs.select("doc_id", normalised(F.col("text")).alias("norm")).withColumn("norm_hash", F.xxhash64("norm"))
     frequent = stored(
-        texts.groupBy(F.xxhash64("norm").alias("norm_hash"))
+        texts.groupBy("norm_hash")
         .count()
         .where(F.col("count") > slice_rows)
         .select("norm_hash", F.ceil(F.col("count") / slice_rows).alias("slices")),
         "frequent-texts",
     )
     sliced = (
-        texts.join(frequent, F.xxhash64("norm") == F.col("norm_hash"), "left")
-        .select("doc_id", "norm", F.coalesce("slices", F.lit(1)).alias("slices"))
+        texts.join(frequent, "norm_hash", "left")
+        .withColumn("slices", F.coalesce("slices", F.lit(1)))
         .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
-        .repartitionByRange("norm", "slice")
+        .withColumn("head", F.substring("norm", 1, SPLITTER_CHARS))
+        .repartitionByRange("head", "norm_hash", "slice")
     )
-    # the range partitioning already brings equal (norm, slice) together: no further shuffle
-    equal = Window.partitionBy("norm", "slice").orderBy(F.col("doc_id").asc_nulls_last())
+    # the range partitioning already brings equal texts of a slice together: no further shuffle
+    equal = Window.partitionBy("head", "norm_hash", "slice", "norm").orderBy(F.col("doc_id").asc_nulls_last())
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = stored(
         sliced.select(
@@ -62,10 +65,11 @@ def exact_copies(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
         ),
         "text-runs",
     )
-    merged = (
+    merged = stored(
         runs.where((F.col("slices") > 1) & (F.col("place") == 1))
         .groupBy("text_sha256")
-        .agg(F.min("first_id").alias("all_first"), F.sum("run_rows").alias("all_rows"))
+        .agg(F.min("first_id").alias("all_first"), F.sum("run_rows").alias("all_rows")),
+        "sliced-texts",
     )
     keep_id = F.when(F.col("slices") > 1, F.col("all_first")).otherwise(F.col("first_id"))
     return runs.join(merged, "text_sha256", "left").select(
