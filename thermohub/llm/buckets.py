@@ -24,11 +24,19 @@ PACK_ROWS = 16_384
 def cells(members: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Deal the members of each bucket out to cells in which every two of them meet exactly once.
 
-    ``members`` has bucket and id, distinct, and may have further columns. Buckets with one member
-    vanish. Adds cell, part and crossing: in a crossing cell only members of different parts are
-    to be compared.
+    ``members`` has bucket, id and table: each id is in one bucket of each table. Buckets with one
+    member vanish, and of buckets with the same members only that of the first table stays. Adds
+    cell, part and crossing: in a crossing cell only members of different parts are to be compared.
     """
-    sizes = members.groupBy("bucket").count().where("count > 1")
+    same = F.count(F.lit(1)).alias("count"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("mixed")
+    sizes = (
+        members.groupBy("table", "bucket")
+        .agg(*same)
+        .where("count > 1")
+        .groupBy("count", "least", "mixed")
+        .agg(F.min_by("bucket", "table").alias("bucket"))
+        .select("bucket", "count")
+    )
     parts = F.ceil(F.col("count") / part_rows)
     dealt = (
         members.join(sizes, "bucket")
@@ -48,10 +56,11 @@ def compare_cells(
 ) -> DataFrame:
     """Run ``compare`` on each cell and add up what it says about each member.
 
-    ``payload`` has one row per id with what the comparison needs and ``copies``, how many rows the
-    id stands for. ``compare`` takes a cell's rows and returns two arrays of row numbers, the linked
-    pairs of different rows. Returns id, links (copies on the other end of its links) and root, the smallest id
-    of its linked group within a cell; one row per id and cell.
+    ``payload`` has one row per id with what the comparison needs; ``copies``, how many rows the id
+    stands for; and ``keys``, its bucket in each table. ``compare`` takes a cell's rows and returns
+    two arrays of row numbers, the linked pairs. Two ids that meet in several tables count in the
+    first. Returns id, links (copies on the other end of its links) and root, the smallest id of its
+    linked group within a cell; one row per id and cell.
     """
     dealt = stored(dealt, "cells")
     packs = max(1, -(-dealt.count() // pack_rows))
@@ -65,7 +74,7 @@ def compare_cells(
         for start, end in zip(bounds[:-1], bounds[1:], strict=True):
             if end - start > 1:
                 rows = table.slice(start, end - start)
-                left, right = compare(rows)
+                left, right = first_meetings(rows, *compare(rows))
                 if len(left):
                     found.append(summed(rows["id"].to_numpy(), rows["copies"].to_numpy(), left, right))
         ids, links, roots = np.concatenate(found, axis=1)
@@ -75,6 +84,21 @@ def compare_cells(
     return rows.groupBy("pack").applyInArrow(compare_pack, "id long, links long, root long")
 
 
+def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The lists of a column, all of one length, as the rows of a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def first_meetings(cell: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the linked pairs of a cell, those that no earlier table or other cell of the bucket has."""
+    keys, part = matrix(cell["keys"]), cell["part"].to_numpy()
+    first = (keys[left] == keys[right]).argmax(1) == cell["table"][0].as_py()
+    if cell["crossing"][0].as_py():
+        first &= part[left] != part[right]
+    return left[first], right[first]
+
+
 def summed(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Id, links and smallest reachable id of each linked member."""
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))

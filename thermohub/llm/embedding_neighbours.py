@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermohub.llm.buckets import cells, compare_cells, components
+from thermohub.llm.buckets import cells, compare_cells, components, matrix
 from thermohub.llm.storage import stored, table
 
 COSINE = 0.98
@@ -61,11 +61,6 @@ def table_keys(vectors: np.ndarray, centre: np.ndarray, rotation: np.ndarray, ta
     return (code[:, chosen] << np.arange(width)).sum(2)
 
 
-def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 def near_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TABLES, bits: int = KEY_BITS) -> DataFrame:
     """Links between vectors of one label with at least the given cosine.
 
@@ -102,14 +97,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TABLE
     )
 
     def compare(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs with the cosine asked for whose first table in common is this one."""
         near = unit(matrix(cell["embedding"]))
-        left, right = np.nonzero(np.triu(near @ near.T >= cosine, 1))
-        keys, part = matrix(cell["keys"]), cell["part"].to_numpy()
-        first = (keys[left] == keys[right]).argmax(1) == cell["table"][0].as_py()
-        if cell["crossing"][0].as_py():
-            first &= part[left] != part[right]
-        return left[first], right[first]
+        return np.nonzero(np.triu(near @ near.T >= cosine, 1))
 
     found = stored(compare_cells(cells(members), payload.select("id", "embedding", "keys", "copies"), compare), "links")
     groups = found.groupBy("id").agg(F.sum("links").alias("links")).join(components(found), "id", "left")
