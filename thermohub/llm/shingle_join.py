@@ -51,7 +51,7 @@ def powers(base: int, count: int) -> np.ndarray:
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
-    """Distinct hashes of each run of ``words`` words; of all words if there are fewer.
+    """Hashes of each run of ``words`` words in their order; of all words if there are fewer.
 
     Words are what ASCII white space separates. A text without words has no shingles.
     """
@@ -67,7 +67,7 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     total = np.zeros(len(hashes) - width + 1, np.uint64)
     for k in range(width):
         total = mixed(total + hashes[k : k + len(total)])
-    return np.unique(total)
+    return total
 
 
 def sampled_tokens(tokens: np.ndarray, count: int) -> np.ndarray:
@@ -86,7 +86,7 @@ def shingle_sets(docs: DataFrame, runs: int, depth: int) -> DataFrame:
         for batch in batches:
             keys, sets, paths = [], [], []
             for text in batch.column(1):
-                found = shingles(text.as_py())
+                found = np.unique(shingles(text.as_py()))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                 sets.append(np.unique(found.astype(np.uint32)).view(np.int32))
                 paths.append(sampled_tokens(found, runs * depth))
