@@ -91,7 +91,7 @@ def warc_captures(content: bytes, path: str) -> Iterator[tuple]:
         fields, _, payload = http_parts(block)
         size, sha1, refers_to = len(payload), hashlib.sha1(payload).hexdigest(), None
         if kind == "revisit":
-            size = int(fields.get("content-length", 0))
+            size = int(record.get("payload-length", fields.get("content-length", 0)))
             sha1 = base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex()
             refers_to = int(record["refers-to-capture"])
         identifier = record["warc-record-id"]
@@ -160,6 +160,7 @@ def warc_records(captures: DataFrame, repeated: DataFrame) -> DataFrame:
         ("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
         ("WARC-Refers-To", F.when(revisit, record_id(F.col("response_id")))),
         ("Refers-To-Capture", F.when(revisit, F.col("response_id").cast("string"))),
+        ("Payload-Length", F.when(revisit, F.col("payload_bytes").cast("string"))),
         ("Content-Type", F.when(web, "application/http; msgtype=response").otherwise("application/octet-stream")),
         ("Content-Length", F.length(block).cast("string")),
     ]
