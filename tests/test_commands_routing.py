@@ -75,8 +75,7 @@ def test_routes_exact_wildcard_and_none(spark):
                             envelope("{}", offset=3, source="/other"), envelope("{}", offset=4, source=None)])
     got = sorted((r.offset, r.route_name) for r in route_messages(env, routes).collect())
     assert got == [(1, "all"), (1, "exact"), (1, "wild"), (2, "all")]
-    fallback = sorted((r.offset, r.route_name) for r in route_messages(env, routes, route_limit=0).collect())
-    assert fallback == got
+    assert "NestedLoop" not in route_messages(env, routes)._jdf.queryExecution().toString()
 
 
 def test_ttl_boundary(spark):

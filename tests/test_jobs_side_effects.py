@@ -111,12 +111,12 @@ def test_backfill_touches_only_its_range_and_is_idempotent(spark):
     from thermohub.operators.readings import curated_telemetry
 
     sinks.replace_partitions(curated_telemetry(hub).withColumn("temperature", F.lit(-1.0)), path,
-                             sinks.CURATED_PARTITIONS, order_by="enqueued_time")
+                             sinks.CURATED_PARTITIONS)
     first = streams.curated_partition_backfill(spark, _dir(), "2026-03-10", "2026-03-11", table_path=path)
     n1 = first.count()
     again = streams.curated_partition_backfill(spark, _dir(), "2026-03-10", "2026-03-11", table_path=path)
     assert again.count() == n1 > 0
-    table = spark.read.parquet(path)
+    table = streams.curated_table(spark, path)
     inside = table.where("date_enqueued between '2026-03-10' and '2026-03-11'")
     assert inside.where("temperature = -1.0").count() == 0
     assert table.where("date_enqueued < '2026-03-10' and temperature <> -1.0").count() == 0

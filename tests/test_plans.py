@@ -45,7 +45,7 @@ def test_scan_reads_only_needed_columns(spark):
 def test_curated_table_reads_prune_partitions(spark):
     path = f"{tempfile.mkdtemp(prefix='prune-')}/curated"
     hub = tables.hub_messages(spark, str(data_root() / "sf0.001"))
-    sinks.replace_partitions(curated_telemetry(hub), path, sinks.CURATED_PARTITIONS, order_by="enqueued_time")
+    sinks.replace_partitions(curated_telemetry(hub), path, sinks.CURATED_PARTITIONS)
     q = spark.read.parquet(path).where((F.col("date_enqueued") == "2026-03-05") & (F.col("hour_enqueued") == 3))
     plan = _plan(q)
     assert "PartitionFilters: [" in plan and "date_enqueued" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day, any run of white space, hour:minute:second; one- or two-digit fields
-DEVICE_CLOCK_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}$"
+DEVICE_CLOCK_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}\z"
 
 # The text layout devices send: date, a newline, time.
 DEVICE_CLOCK_FORMAT = "yyyy-MM-dd'\n'HH:mm:ss"

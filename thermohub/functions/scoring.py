@@ -53,8 +53,8 @@ class LinearModel:
 
 
 def prediction(margin: Column) -> Column:
-    """Class 1 when the margin is above 0, else 0 (null margin gives null)."""
-    return F.when(margin.isNotNull(), (margin > 0).cast("int"))
+    """Class 1 when the margin is above 0, else 0, as for NaN (null margin gives null)."""
+    return F.when(margin.isNotNull(), ((margin > 0) & ~F.isnan(margin)).cast("int"))
 
 
 def confidence(margin: Column) -> Column:

@@ -19,6 +19,13 @@ from thermohub.sources.tables import ENVELOPE
 EDGE_SOURCE = "/messages/modules/thermo_reader/outputs/readings"
 
 
+def _bare_nan(body: Column) -> Column:
+    """Devices send the bare token NaN, where the JSON writer puts it in quotes."""
+    for name in ("temperature", "humidity"):
+        body = F.replace(body, F.lit(f'"{name}":"NaN"'), F.lit(f'"{name}":NaN'))
+    return body
+
+
 def _is_direct(device: Column) -> Column:
     return device.startswith(DIRECT_DEVICE_PREFIX)
 
@@ -54,7 +61,7 @@ def reading_replay_encode(samples: DataFrame, threshold: float = ALERT_THRESHOLD
         "temperature",
         "humidity",
         F.when(direct, alert_property(alert_flag(F.col("temperature"), threshold))).alias("temperature_alert"),
-        F.when(direct, direct_body).otherwise(edge_body).alias("body"),
+        _bare_nan(F.when(direct, direct_body).otherwise(edge_body)).alias("body"),
         F.expr("uuid()").alias("message_id"),
         "sampled_at",
     )

@@ -184,11 +184,6 @@ def ttl_expiry(envelopes: DataFrame, ttl_seconds: int = OFFLINE_LIMIT_SECONDS) -
     )
 
 
-def split_expired(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(live, expired) outputs of ``ttl_expiry``."""
-    return flagged.where(~F.col("expired")), flagged.where(F.col("expired"))
-
-
 def expired_message_summary(envelopes: DataFrame, ttl_seconds: int = OFFLINE_LIMIT_SECONDS) -> DataFrame:
     """Per device and day, messages the gateway would have discarded for age."""
     rows = distinct_positions(

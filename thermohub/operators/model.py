@@ -63,11 +63,9 @@ def resolve_model(registry: DataFrame, name: str = MODEL_NAME, version: int | No
     return _to_model(found[0])
 
 
-def model_versions(registry: DataFrame, name: str = MODEL_NAME, limit: int = 10_000) -> list[LinearModel]:
-    """Every registered version of a name, oldest first (bounded; a registry is small)."""
-    rows = registry.where(F.col("name") == F.lit(name)).orderBy("version").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"model {name!r} has more than {limit} versions")
+def model_versions(registry: DataFrame, name: str = MODEL_NAME) -> list[LinearModel]:
+    """Every registered version of a name, oldest first."""
+    rows = registry.where(F.col("name") == F.lit(name)).orderBy("version").collect()
     if not rows:
         raise LookupError(f"model {name!r} is not registered")
     return [_to_model(r) for r in rows]
@@ -321,25 +319,21 @@ def evaluation_report(conf: DataFrame, run_id: str) -> DataFrame:
 
 def compare_versions(labelled: DataFrame, models: Sequence[LinearModel], columns: Mapping[str, str], label: str = LABEL) -> DataFrame:
     """Accuracy, class-1 precision and recall of every version in one pass over the rows."""
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos")]
+    versions = []
     for m in models:
         check_features(m)
-        pred = prediction(m.margin(columns))
-        v = m.version
-        aggs += [
-            F.sum(F.when(pred == F.col(label), 1).otherwise(0)).alias(f"ok_{v}"),
-            F.sum(F.when((pred == 1) & (F.col(label) == 1), 1).otherwise(0)).alias(f"tp_{v}"),
-            F.sum(F.when(pred == 1, 1).otherwise(0)).alias(f"pp_{v}"),
-        ]
-    totals = labelled.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(m.version).alias("version"),
-            _ratio(F.col(f"ok_{m.version}"), F.col("n_rows")).alias("accuracy"),
-            _ratio(F.col(f"tp_{m.version}"), F.col(f"pp_{m.version}")).alias("precision_1"),
-            _ratio(F.col(f"tp_{m.version}"), F.col("pos")).alias("recall_1"),
-            F.col("n_rows").cast("bigint").alias("n_rows"),
-        )
-        for m in models
-    ]
-    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        weights = dict(zip(m.features, m.coefficients, strict=True))
+        parts = [F.lit(float(weights.get(name, 0.0))).alias(name) for name in columns]
+        versions.append(F.struct(F.lit(m.version).alias("version"), F.lit(float(m.intercept)).alias("intercept"), *parts))
+    margin = F.col("m.intercept")
+    for name, column in columns.items():
+        margin = margin + F.col(f"m.{name}") * F.col(column).cast("double")
+    scored = labelled.select("*", F.explode(F.array(*versions)).alias("m")).withColumn("p", prediction(margin))
+    total = lambda cond: F.sum(F.when(cond, 1).otherwise(0))
+    hits = total((F.col("p") == 1) & (F.col(label) == 1))
+    return scored.groupBy(F.col("m.version").alias("version")).agg(
+        _ratio(total(F.col("p") == F.col(label)), F.count(F.lit(1))).alias("accuracy"),
+        _ratio(hits, total(F.col("p") == 1)).alias("precision_1"),
+        _ratio(hits, total(F.col(label) == 1)).alias("recall_1"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )

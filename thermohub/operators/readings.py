@@ -249,11 +249,6 @@ def bad_record_quarantine(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def split_quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected) outputs of ``bad_record_quarantine``."""
-    return flagged.where(F.col("valid")), flagged.where(~F.col("valid"))
-
-
 def quarantine_reason_summary(envelopes: DataFrame) -> DataFrame:
     text = body_text()
     p = parse_fields(text, reading_fields())

@@ -1,23 +1,19 @@
 """Message routing: deliver each message to every route whose source pattern matches.
 
 A pattern matches a source exactly, or, ending in ``*``, as a prefix of it.
-Route tables are small and fixed, so they are broadcast after a size check and
-matched with a nested-loop condition. A large route table falls back to two
-equi-joins: exact patterns on the source, and wildcard prefixes on the source's
-prefixes of the lengths those patterns have, so no pair of (message, route) is
-compared blindly.
+Each message looks its routes up by its whole source and by the source's
+prefixes of the lengths that wildcard patterns have: one equi-join, however many
+routes there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermohub.functions.envelope import body_bytes, hour_start
 from thermohub.operators.messages import distinct_positions
 
-BROADCAST_ROUTE_LIMIT = 10_000
-
 
 def _route_parts(routes: DataFrame) -> DataFrame:
     wildcard = F.col("source_pattern").endswith("*")
@@ -31,34 +27,22 @@ def _route_parts(routes: DataFrame) -> DataFrame:
     )
 
 
-def route_messages(envelopes: DataFrame, routes: DataFrame, route_limit: int = BROADCAST_ROUTE_LIMIT) -> DataFrame:
+def route_messages(envelopes: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per (message, matching route): envelope columns plus route_name and destination.
 
     Works on a stream as well as a table (stream-static join).
     """
     parts = _route_parts(routes)
-    n_routes = routes.count()
-    if n_routes <= route_limit:
-        cond = F.col("source").isNotNull() & (
-            (~F.col("wildcard") & (F.col("source") == F.col("match_text")))
-            | (F.col("wildcard") & F.col("source").startswith(F.col("match_text")))
-        )
-        return envelopes.join(F.broadcast(parts), cond, "inner").drop("wildcard", "match_text")
-    exact = envelopes.join(
-        parts.where(~F.col("wildcard")), envelopes["source"] == F.col("match_text"), "inner"
-    ).drop("wildcard", "match_text")
-    # Only the prefix lengths that wildcard routes use (bounded by the longest pattern).
-    lengths = sorted(
-        r[0] for r in parts.where(F.col("wildcard")).select(F.length("match_text")).distinct().collect()
-    )
-    if not lengths:
-        return exact
-    candidates = F.array(*[F.when(F.length("source") >= n, F.substring("source", 1, n)) for n in lengths])
-    prefixed = envelopes.withColumn("_prefix", F.explode(F.filter(candidates, lambda x: x.isNotNull())))
-    wild = prefixed.join(
-        parts.where(F.col("wildcard")), F.col("_prefix") == F.col("match_text"), "inner"
-    ).drop("wildcard", "match_text", "_prefix")
-    return exact.unionByName(wild)
+    # only the prefix lengths that wildcard routes use, bounded by the longest pattern
+    lengths = sorted(r[0] for r in parts.where("wildcard").select(F.length("match_text")).distinct().collect())
+    prefixes = [F.when(F.length("source") >= n, _match_key(F.lit(True), F.substring("source", 1, n))) for n in lengths]
+    keys = F.array_compact(F.array(_match_key(F.lit(False), F.col("source")), *prefixes))
+    keyed = parts.select("route_name", "destination", _match_key(F.col("wildcard"), F.col("match_text")).alias("_match"))
+    return envelopes.withColumn("_match", F.explode(keys)).join(keyed, "_match").drop("_match")
+
+
+def _match_key(wildcard: Column, text: Column) -> Column:
+    return F.concat(F.when(wildcard, "*").otherwise("="), text)
 
 
 def edge_message_routing(envelopes: DataFrame, routes: DataFrame) -> DataFrame:

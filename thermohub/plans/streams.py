@@ -12,11 +12,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermohub.functions.envelope import utc_date
+from thermohub.functions.envelope import device_id, message_id, utc_date
 from thermohub.operators import model as clf
 from thermohub.operators.readings import curated_telemetry
-from thermohub.sources import sinks, tables
-from thermohub.sources.hub import latest_offsets
+from thermohub.sources import rebuilds, sinks, tables
 from thermohub.sources.workspace import run_folder
 from thermohub.streaming import jobs
 from thermohub.streaming.changelog import current_snapshots, current_state, read_changelog
@@ -43,9 +42,9 @@ def hub_to_curated_ingest(
 
 
 def curated_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    cols = ["message_id", "date_enqueued", "hour_enqueued", "enqueued_time", "device_id", "temperature", "humidity"]
-    return spark.read.format(fmt).load(path).select(
-        *[F.col(c).cast("int") if c == "hour_enqueued" else F.col(c) for c in cols]
+    """The curated rows: what the ingest wrote, with rebuilt dates in place of what they replace."""
+    return rebuilds.read(spark, path, fmt).select(
+        "message_id", "date_enqueued", F.col("hour_enqueued").cast("int"), "enqueued_time", "device_id", "temperature", "humidity"
     )
 
 
@@ -56,18 +55,18 @@ def curated_partition_backfill(
     to_date: str | None = None,
     table_path: str | None = None,
 ) -> DataFrame:
-    """Rebuild the curated table's date-hour partitions for arrival dates in [from_date, to_date].
+    """Rebuild the curated table's rows for arrival dates in [from_date, to_date] from the log.
 
-    Only partitions in the range are replaced (dynamic partition overwrite);
-    all others stay as they are, and a rerun gives the same table. Without a
-    table path, a curated table is first ingested from the log so the backfill
-    has existing partitions to leave alone. Without dates, the log's first and
-    last arrival dates are used.
+    All other dates stay as they are, and a rerun gives the same table. The ingest may go on writing
+    to the table; it should have caught up with the log when the rebuild starts. Without a table
+    path, the log is first ingested into a new table. Without dates, the log's first and last
+    arrival dates are used.
     """
     hub = tables.hub_messages(spark, data_dir)
     if table_path is None:
-        table_path = f"{run_folder(spark, 'backfill')}/curated"
-        sinks.replace_partitions(curated_telemetry(sinks.range_by_time(hub)), table_path, sinks.CURATED_PARTITIONS)
+        work = run_folder(spark, "backfill")
+        table_path = f"{work}/curated"
+        sinks.run_to_end(jobs.ingest_curated(spark, _source(data_dir), table_path, f"{work}/_checkpoint"))
     if from_date is None or to_date is None:
         first, last = hub.select(F.min(utc_date("enqueued_time")), F.max(utc_date("enqueued_time"))).first()
         from_date = from_date or str(first)
@@ -75,7 +74,7 @@ def curated_partition_backfill(
     start = F.lit(f"{from_date}T00:00:00Z").cast("timestamp")
     end = F.lit(f"{to_date}T00:00:00Z").cast("timestamp") + F.expr("INTERVAL 1 DAY")
     in_range = hub.where((F.col("enqueued_time") >= start) & (F.col("enqueued_time") < end))
-    sinks.replace_partitions(curated_telemetry(sinks.range_by_time(in_range)), table_path, sinks.CURATED_PARTITIONS)
+    rebuilds.write(curated_telemetry(in_range), table_path, from_date, to_date)
     rebuilt = curated_table(spark, table_path)
     return rebuilt.where(F.col("date_enqueued").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
 
@@ -132,11 +131,10 @@ def raw_message_archive(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def raw_message_tail(spark: SparkSession, data_dir: str, view: str | None = None, work_dir: str | None = None) -> DataFrame:
-    """Decoded raw messages with partition and offset, from an in-memory view."""
+    """Decoded raw messages with partition and offset, from files or, if named, an in-memory view."""
     work = work_dir or run_folder(spark, "raw-tail")
-    view = view or "raw_tail_" + work.rsplit("-", 1)[-1]
-    sinks.run_to_end(jobs.tail_raw(spark, _source(data_dir), view, f"{work}/_checkpoint"))
-    return spark.table(view)
+    sinks.run_to_end(jobs.tail_raw(spark, _source(data_dir), f"{work}/rows", f"{work}/_checkpoint", view))
+    return spark.table(view) if view else spark.read.parquet(f"{work}/rows")
 
 
 def stream_start_position(
@@ -148,10 +146,7 @@ def stream_start_position(
 ) -> DataFrame:
     """Read the log as a stream from its beginning, its end or given per-partition offsets."""
     work = work_dir or run_folder(spark, "start-position")
-    current = latest_offsets(spark, _source(data_dir)) if position == "latest" else None
-    q = jobs.read_from_position(
-        spark, _source(data_dir), f"{work}/rows", f"{work}/_checkpoint", position, start_offsets, current
-    )
+    q = jobs.read_from_position(spark, _source(data_dir), f"{work}/rows", f"{work}/_checkpoint", position, start_offsets)
     sinks.run_to_end(q)
     return spark.read.schema(tables.ENVELOPE).parquet(f"{work}/rows")
 
@@ -205,10 +200,11 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, work_dir: str | No
     """One row per message identity: its first delivery by arrival order."""
     work = work_dir or run_folder(spark, "dedup")
     sinks.run_to_end(jobs.first_deliveries(spark, _source(data_dir), f"{work}/firsts", f"{work}/_checkpoint"))
-    latest = current_state(_changelog(spark, f"{work}/firsts"), ["k_kind", "k1", "k2"])
-    return latest.select(
-        "row.device_id", "row.message_id", "row.partition", "row.offset", "row.enqueued_time", "row.body"
-    )
+    firsts = current_state(_changelog(spark, f"{work}/firsts"), ["k_kind", "k1", "k2"]).select("row.partition", "row.offset")
+    log = tables.hub_messages(spark, data_dir).join(firsts, ["partition", "offset"], "left_semi")
+    return log.select(
+        device_id().alias("device_id"), message_id().alias("message_id"), "partition", "offset", "enqueued_time", "body"
+    ).dropDuplicates(["partition", "offset"])
 
 
 def edge_scoring_stream(spark: SparkSession, data_dir: str, name: str = clf.MODEL_NAME, work_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermohub.operators import messages, readings, routing, series
-from thermohub.sources import tables
+from thermohub.sources import sinks, tables
+from thermohub.sources.workspace import run_folder
 
 
 def _hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +111,18 @@ def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.payload_parse(_hub(spark, data_dir))
 
 
-def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message marked valid or rejected with a reason."""
-    return readings.bad_record_quarantine(_hub(spark, data_dir))
+def bad_record_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid and rejected messages stored apart, under ``valid=true`` and ``valid=false``, with the reason."""
+    flagged = readings.bad_record_quarantine(_hub(spark, data_dir))
+    return sinks.split_table(flagged, "valid", out_dir or run_folder(spark, "quarantine"))
 
 
-def ttl_expiry(spark: SparkSession, data_dir: str, ttl_seconds: int = messages.OFFLINE_LIMIT_SECONDS) -> DataFrame:
-    """Every message with its offline age and whether the gateway would discard it."""
-    return messages.ttl_expiry(_hub(spark, data_dir), ttl_seconds)
+def ttl_expiry(
+    spark: SparkSession, data_dir: str, ttl_seconds: int = messages.OFFLINE_LIMIT_SECONDS, out_dir: str | None = None
+) -> DataFrame:
+    """Live and expired messages stored apart, under ``expired=false`` and ``expired=true``, with their offline age."""
+    flagged = messages.ttl_expiry(_hub(spark, data_dir), ttl_seconds)
+    return sinks.split_table(flagged, "expired", out_dir or run_folder(spark, "ttl-expiry"))
 
 
 def edge_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:

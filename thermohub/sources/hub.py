@@ -84,6 +84,14 @@ def latest_offsets(spark: SparkSession, path: str) -> dict[int, int]:
     return {r["partition"]: r["last"] for r in rows if r["partition"] is not None}
 
 
+def first_seen_end(spark: SparkSession, path: str, folder: str) -> dict[int, int]:
+    """The log's end when this was first asked with ``folder``, which keeps the answer."""
+    if file_kind(spark, f"{folder}/_SUCCESS") is None:
+        rows = list(latest_offsets(spark, path).items())
+        spark.createDataFrame(rows, "partition int, offset long").coalesce(1).write.mode("overwrite").parquet(folder)
+    return {r["partition"]: r["offset"] for r in spark.read.parquet(folder).collect()}
+
+
 def start_position_filter(
     position: str = "earliest",
     start_offsets: Mapping[int, int] | None = None,

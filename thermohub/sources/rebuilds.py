@@ -1,0 +1,62 @@
+"""Rebuilding some dates of a table that a stream goes on writing to.
+
+The stream's own log lists the files of its table, so none of them may be replaced. A rebuild is
+stored beside them instead, with an entry that says which dates it covers and which files it
+replaces: those that the table had when the rebuild started. Readers put the two together. A
+rebuild without an entry, from a run that was cut off, has no effect.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from thermohub.sources import sinks
+
+ENTRY = "number int, run string, from_date date, to_date date, newest_file timestamp"
+DATE = "date_enqueued"
+
+
+def _entries(spark: SparkSession, path: str) -> list:
+    """One small row per rebuild, oldest first."""
+    if not sinks.path_exists(spark, f"{path}/_rebuilt/entries"):
+        return []
+    return spark.read.schema(ENTRY).parquet(f"{path}/_rebuilt/entries").orderBy("number").collect()
+
+
+def write(rows: DataFrame, path: str, from_date: str, to_date: str, fmt: str = "parquet") -> None:
+    """Put ``rows`` in place of all that the table at ``path`` holds for these dates (both included)."""
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    number = len(_entries(spark, path)) + 1
+    newest = spark.read.format(fmt).load(path).agg(F.max("_metadata.file_modification_time").alias("newest_file"))
+    entry = newest.select(
+        F.lit(number).alias("number"),
+        F.lit(run).alias("run"),
+        F.lit(from_date).cast("date").alias("from_date"),
+        F.lit(to_date).cast("date").alias("to_date"),
+        "newest_file",
+    ).collect()
+    sinks.by_partition(rows, sinks.CURATED_PARTITIONS).write.format(fmt).save(f"{path}/_rebuilt/{run}")
+    sinks.append_table(spark.createDataFrame(entry, ENTRY).coalesce(1), f"{path}/_rebuilt/entries")
+
+
+def read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The table's rows, each date from the newest rebuild that covers it and the files written since."""
+    entries = _entries(spark, path)
+    live = spark.read.format(fmt).load(path)
+    columns = live.columns
+
+    def covered(entry) -> Column:
+        return F.col(DATE).between(F.lit(entry["from_date"]), F.lit(entry["to_date"]))
+
+    for entry in entries:
+        live = live.where(~(covered(entry) & (F.col("_metadata.file_modification_time") <= F.lit(entry["newest_file"]))))
+    found = live.select(*columns)
+    for i, entry in enumerate(entries):
+        rows = spark.read.format(fmt).load(f"{path}/_rebuilt/{entry['run']}")
+        for later in entries[i + 1 :]:
+            rows = rows.where(~covered(later))
+        found = found.unionByName(rows.select(*columns))
+    return found

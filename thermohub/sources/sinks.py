@@ -22,19 +22,14 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 CURATED_PARTITIONS = ("date_enqueued", "hour_enqueued")
 
 
-def _write_tasks(df: DataFrame) -> int:
-    """Writer tasks for a partitioned write: the session's shuffle parallelism."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each table partition together before a write.
 
-
-def range_by_time(df: DataFrame, time_col: str = "enqueued_time") -> DataFrame:
-    """Range-partition raw rows on a time column before they are parsed.
-
-    Tables partitioned by date and hour of that column then get contiguous
-    runs of hours per writer task, and the range sampling pass reads the raw
-    rows without parsing them a second time.
+    Spark merges small partitions and splits large ones to the size the session asks for
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so an hour gets as many files as its
+    rows need, whatever the shuffle parallelism.
     """
-    return df.repartitionByRange(_write_tasks(df), time_col)
+    return df.hint("rebalance", *partition_by)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -55,22 +50,13 @@ def partitioned_append(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
-    order_by: str | None = None,
-    prepartitioned: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a table partitioned by ``partition_by``.
 
     ``fmt`` is a parameter so a lakehouse format can be used where installed.
     With ``table_name`` the table is registered in the catalog at ``path``.
     """
-    # A range shuffle per micro-batch gives each task a contiguous run of table
-    # partitions, so a batch writes a few files per partition instead of one per
-    # task and partition. Ranging on ``order_by`` (a time column) as well splits
-    # a micro-batch that covers a single partition across all tasks. Callers that
-    # already ranged the rows (see ``range_by_time``) pass ``prepartitioned``.
-    if not prepartitioned:
-        range_cols = [*partition_by, order_by] if order_by else list(partition_by)
-        stream = stream.repartitionByRange(_write_tasks(stream), *range_cols)
+    stream = by_partition(stream, partition_by)
     writer = (
         stream.writeStream.outputMode("append")
         .format(fmt)
@@ -97,7 +83,23 @@ def memory_view(stream: DataFrame, name: str, checkpoint: str, output_mode: str
     )
 
 
-def avro_archive(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def table_append(
+    stream: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Append a stream to a plain parquet table."""
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start(path)
+
+
+def split_table(df: DataFrame, flag: str, path: str) -> DataFrame:
+    """Write the rows to two outputs under ``path``, one for each value of a boolean, and read both back."""
+    df.write.partitionBy(flag).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def avro_archive(
+    envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
     """Store every envelope, unparsed and unfiltered, as Avro files under ``path``."""
     writer = (
         envelopes.select(*[F.col(f.name) for f in ENVELOPE.fields])
@@ -105,7 +107,7 @@ def avro_archive(envelopes: DataFrame, path: str, checkpoint: str, available_now
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, None).start(path)
+    return _trigger(writer, available_now, processing_time).start(path)
 
 
 def read_avro_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -123,7 +125,12 @@ def encode_message(payload: Column, output: str) -> list[Column]:
 
 
 def message_files(
-    messages: DataFrame, path: str, checkpoint: str, fmt: str = "json", available_now: bool = True
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    fmt: str = "json",
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Publish outgoing messages as files, partitioned by output name."""
     writer = (
@@ -132,7 +139,7 @@ def message_files(
         .option("checkpointLocation", checkpoint)
         .partitionBy("output")
     )
-    return _trigger(writer, available_now, None).start(path)
+    return _trigger(writer, available_now, processing_time).start(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -174,19 +181,11 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def replace_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", order_by: str | None = None
-) -> None:
-    """Overwrite only the partitions present in ``df``; all others stay untouched.
-
-    With ``order_by`` (a time column) rows are range-partitioned on it first:
-    each task then writes a contiguous run of table partitions, a few files per
-    partition, and no task holds more than its share of the data.
-    """
-    if order_by:
-        df = df.repartitionByRange(_write_tasks(df), *partition_by, order_by)
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+    """Overwrite only the partitions present in ``df``; all others stay untouched."""
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
         .partitionBy(*partition_by)

@@ -25,7 +25,7 @@ from thermohub.operators.messages import TELEMETRY_INPUT, input_filter
 from thermohub.operators.readings import ALERT_THRESHOLD, curated_telemetry, readings, scored_telemetry
 from thermohub.operators.series import series_points
 from thermohub.sources import sinks
-from thermohub.sources.hub import from_position, hub_stream, raw_tail
+from thermohub.sources.hub import first_seen_end, from_position, hub_stream, raw_tail
 from thermohub.streaming.changelog import changelog_sink
 from thermohub.streaming.monitor import CHART_POINTS, partial_top_points, rolling_buffers
 
@@ -55,27 +55,36 @@ def ingest_curated(
     stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     if debug_view:
         return sinks.memory_view(curated_telemetry(stream), debug_view, checkpoint)
-    curated = curated_telemetry(sinks.range_by_time(stream))
     return sinks.partitioned_append(
-        curated, table_path, checkpoint, fmt=fmt, available_now=available_now, processing_time=processing_time,
-        prepartitioned=True,
+        curated_telemetry(stream), table_path, checkpoint, fmt=fmt, available_now=available_now,
+        processing_time=processing_time,
     )
 
 
-def ingest_scored(spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
+def ingest_scored(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet", **trigger
+) -> StreamingQuery:
     """Scored gateway messages to a curated table that keeps prediction, confidence and device clock."""
-    scored = scored_telemetry(sinks.range_by_time(hub_stream(spark, source)))
-    return sinks.partitioned_append(scored, table_path, checkpoint, fmt=fmt, prepartitioned=True)
+    scored = scored_telemetry(hub_stream(spark, source))
+    return sinks.partitioned_append(scored, table_path, checkpoint, fmt=fmt, **trigger)
 
 
-def archive_raw(spark: SparkSession, source: str, archive_path: str, checkpoint: str) -> StreamingQuery:
+def archive_raw(spark: SparkSession, source: str, archive_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Every message, unparsed and unfiltered, to an Avro archive."""
-    return sinks.avro_archive(hub_stream(spark, source), archive_path, checkpoint)
+    return sinks.avro_archive(hub_stream(spark, source), archive_path, checkpoint, **trigger)
+
 
+def tail_raw(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, debug_view: str | None = None, **trigger
+) -> StreamingQuery:
+    """Decoded raw messages with their position, as files for inspection.
 
-def tail_raw(spark: SparkSession, source: str, view: str, checkpoint: str) -> StreamingQuery:
-    """Decoded raw messages with their position, into an in-memory view for inspection."""
-    return sinks.memory_view(raw_tail(hub_stream(spark, source)), view, checkpoint)
+    With ``debug_view`` they go to an in-memory view of that name instead, through the driver.
+    """
+    messages = raw_tail(hub_stream(spark, source))
+    if debug_view:
+        return sinks.memory_view(messages, debug_view, checkpoint)
+    return sinks.table_append(messages, out_path, checkpoint, **trigger)
 
 
 def read_from_position(
@@ -85,16 +94,16 @@ def read_from_position(
     checkpoint: str,
     position: str = "earliest",
     start_offsets: dict[int, int] | None = None,
-    current_latest: dict[int, int] | None = None,
+    **trigger,
 ) -> StreamingQuery:
-    """Envelopes from the requested start position onward, appended as parquet."""
-    stream = from_position(hub_stream(spark, source), position, start_offsets, current_latest)
-    return (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
+    """Envelopes from the requested start position onward, appended as parquet.
+
+    The end of the log that ``latest`` means is stored beside the checkpoint on the first start, so
+    a restart goes on from there.
+    """
+    end = first_seen_end(spark, source, f"{checkpoint}_start") if position == "latest" else None
+    stream = from_position(hub_stream(spark, source), position, start_offsets, end)
+    return sinks.table_append(stream, out_path, checkpoint, **trigger)
 
 
 def count_messages(
@@ -115,20 +124,21 @@ def count_alerts(
     threshold: float = ALERT_THRESHOLD,
     dedup_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """Running over-threshold reading count and peak per device and hour."""
     stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    r = dedup_positions(readings(stream, dedup=False), dedup_horizon)
-    alerts = r.where(F.col("temperature") > F.lit(float(threshold)))
-    counts = alerts.groupBy("device_id", hour_start("enqueued_time").alias("hour_start")).agg(
+    alerts = readings(stream, dedup=False).where(F.col("temperature") > F.lit(float(threshold)))
+    counts = dedup_positions(alerts, dedup_horizon).groupBy("device_id", hour_start("enqueued_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_alerts"), F.max("temperature").alias("max_temperature")
     )
-    return changelog_sink(counts, out_path, checkpoint)
+    return changelog_sink(counts, out_path, checkpoint, **trigger)
 
 
 def track_last_seen(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, dedup_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """First and last arrival and message total per device; late rows never move last_seen back."""
     stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -139,7 +149,7 @@ def track_last_seen(
         F.max("enqueued_time").alias("last_seen"),
         F.count(F.lit(1)).alias("n_messages"),
     )
-    return changelog_sink(seen, out_path, checkpoint)
+    return changelog_sink(seen, out_path, checkpoint, **trigger)
 
 
 def window_averages(
@@ -150,6 +160,7 @@ def window_averages(
     window: str = "5 minutes",
     dedup_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """Tumbling-window (epoch-aligned) averages per device; late readings update their window."""
     stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -164,7 +175,7 @@ def window_averages(
         "device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "n_readings", "avg_temperature", "avg_humidity",
     )
-    return changelog_sink(out, out_path, checkpoint)
+    return changelog_sink(out, out_path, checkpoint, **trigger)
 
 
 def anomaly_feed(
@@ -175,6 +186,7 @@ def anomaly_feed(
     min_probability: float = 0.5,
     dedup_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """Confident anomaly verdicts from the gateways, each position once, appended to a folder."""
     p = parse_fields(
@@ -191,34 +203,30 @@ def anomaly_feed(
         F.col("p.timestamp").alias("device_clock"), F.col("p.temperature").alias("temperature"),
         F.col("p.humidity").alias("humidity"), F.col("p.probability").alias("probability"),
     )
-    feed = dedup_positions(rows, dedup_horizon)
-    return (
-        feed.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
+    return sinks.table_append(dedup_positions(rows, dedup_horizon), out_path, checkpoint, **trigger)
 
 
 def first_deliveries(spark: SparkSession, source: str, out_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """One row per message identity, the first delivery by arrival order, however late copies come.
 
-    Identity is (device id, message id) when both are present, else the position.
+    Identity is (device id, message id) when both are present, else the position. State and output
+    hold the position of that delivery, not its body, which stays in the log.
     """
     env = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger).select(
-        device_id().alias("device_id"), message_id().alias("message_id"), "partition", "offset", "enqueued_time", "body"
+        device_id().alias("device_id"), message_id().alias("message_id"), "partition", "offset", "enqueued_time"
     )
     has_ids = F.col("device_id").isNotNull() & F.col("message_id").isNotNull()
     keyed = env.select(
         F.when(has_ids, F.lit("id")).otherwise(F.lit("pos")).alias("k_kind"),
         F.when(has_ids, F.col("device_id")).otherwise(F.col("partition").cast("string")).alias("k1"),
         F.when(has_ids, F.col("message_id")).otherwise(F.col("offset").cast("string")).alias("k2"),
-        F.struct("enqueued_time", "partition", "offset", "device_id", "message_id", "body").alias("row"),
+        F.struct("enqueued_time", "partition", "offset").alias("row"),
     )
     firsts = keyed.groupBy("k_kind", "k1", "k2").agg(F.min("row").alias("row"))
-    return changelog_sink(firsts, out_path, checkpoint)
+    return changelog_sink(firsts, out_path, checkpoint, **trigger)
 
 
 def score_stream(
@@ -231,6 +239,7 @@ def score_stream(
     checkpoint: str,
     input_name: str = TELEMETRY_INPUT,
     output: str = "upstream",
+    **trigger,
 ) -> list[StreamingQuery]:
     """Score readings addressed to the scorer with a model resolved before start.
 
@@ -264,16 +273,11 @@ def score_stream(
         .select("partition", "offset", "device_id", "payload.*", *sinks.encode_message(F.col("payload"), output))
         .withColumnRenamed("message_id", "out_message_id")
     )
-    q_out = sinks.message_files(messages, out_path, f"{checkpoint}/scored", fmt="parquet")
+    q_out = sinks.message_files(messages, out_path, f"{checkpoint}/scored", fmt="parquet", **trigger)
     rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "device_id", "reason")
-    q_rej = (
-        rejects.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/rejects")
-        .trigger(availableNow=True)
-        .start(rejects_path)
-    )
+    q_rej = sinks.table_append(rejects, rejects_path, f"{checkpoint}/rejects", **trigger)
     received = env.groupBy(F.lit(input_name).alias("input_name")).agg(F.count(F.lit(1)).alias("n_received"))
-    q_cnt = changelog_sink(received, counts_path, f"{checkpoint}/counts")
+    q_cnt = changelog_sink(received, counts_path, f"{checkpoint}/counts", **trigger)
     return [q_out, q_rej, q_cnt]
 
 

@@ -26,17 +26,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHART_POINTS = 10
 
+# Device clocks travel as text: pandas timestamps end in the year 2262, a device's clock may not.
+CLOCK_TEXT = "cast(point_time as string) as point_time"
+CLOCK = "cast(point_time as timestamp_ntz) as point_time"
+
 STATE_SCHEMA = "buffer string"
 SNAPSHOT_SCHEMA = (
     "device_id string, rank int, partition int, offset bigint, enqueued_us bigint, "
-    "point_time timestamp_ntz, temperature double, humidity double, temperature_nan boolean, humidity_nan boolean"
+    "point_time string, temperature double, humidity double, temperature_nan boolean, humidity_nan boolean"
 )
 
-_COLS = ["enqueued_us", "partition", "offset", "point_us", "temperature", "humidity"]
-
-
-def _ntz_micros(s: pd.Series) -> pd.Series:
-    return pd.to_datetime(s).astype("datetime64[us]").astype("int64")
+_COLS = ["enqueued_us", "partition", "offset", "point_time", "temperature", "humidity"]
 
 
 def _buffer_updater(n: int):
@@ -49,7 +49,7 @@ def _buffer_updater(n: int):
                     "enqueued_us": pdf["enqueued_us"].astype("int64"),
                     "partition": pdf["partition"].astype("int64"),
                     "offset": pdf["offset"].astype("int64"),
-                    "point_us": _ntz_micros(pdf["point_time"]),
+                    "point_time": pdf["point_time"],
                     "temperature": pdf["temperature"].astype("float64"),
                     "humidity": pdf["humidity"].astype("float64"),
                 }
@@ -59,7 +59,7 @@ def _buffer_updater(n: int):
             kept = both.sort_values(["enqueued_us", "partition", "offset"], ascending=False).head(n)
         kept = kept.reset_index(drop=True)
         rows = [
-            [int(e), int(p), int(o), int(t), float(tc), float(h)]
+            [int(e), int(p), int(o), t, float(tc), float(h)]
             for e, p, o, t, tc, h in kept[_COLS].itertuples(index=False)
         ]
         state.update((json.dumps(rows),))
@@ -70,7 +70,7 @@ def _buffer_updater(n: int):
                 "partition": kept["partition"].astype("int32"),
                 "offset": kept["offset"].astype("int64"),
                 "enqueued_us": kept["enqueued_us"].astype("int64"),
-                "point_time": pd.to_datetime(kept["point_us"].astype("int64"), unit="us"),
+                "point_time": kept["point_time"],
                 "temperature": kept["temperature"].astype("float64"),
                 "humidity": kept["humidity"].astype("float64"),
                 # Arrow turns pandas NaN into null, so NaN readings travel as flags
@@ -83,7 +83,7 @@ def _buffer_updater(n: int):
 
 
 PARTIAL_SCHEMA = (
-    "device_id string, partition int, offset bigint, enqueued_us bigint, point_time timestamp_ntz, "
+    "device_id string, partition int, offset bigint, enqueued_us bigint, point_time string, "
     "temperature double, humidity double, temperature_nan boolean, humidity_nan boolean"
 )
 _ORDER = ["enqueued_us", "partition", "offset"]
@@ -107,13 +107,13 @@ def partial_top_points(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     ``n`` distinct points per device, so the shuffle into the per-device state carries at
     most ``n`` rows per device and partition, however busy the device is."""
     prepared = points.select(
-        "device_id", "partition", "offset", F.unix_micros("enqueued_time").alias("enqueued_us"), "point_time",
+        "device_id", "partition", "offset", F.unix_micros("enqueued_time").alias("enqueued_us"), F.expr(CLOCK_TEXT),
         "temperature", "humidity",
         F.isnan("temperature").alias("temperature_nan"), F.isnan("humidity").alias("humidity_nan"),
     )
     nan = F.lit(float("nan"))
     return prepared.mapInPandas(_partial_top(n), PARTIAL_SCHEMA).select(
-        "device_id", "partition", "offset", F.timestamp_micros("enqueued_us").alias("enqueued_time"), "point_time",
+        "device_id", "partition", "offset", F.timestamp_micros("enqueued_us").alias("enqueued_time"), F.expr(CLOCK),
         # Arrow turns pandas NaN into null, so NaN readings travel as flags
         F.when(F.col("temperature_nan"), nan).otherwise(F.col("temperature")).alias("temperature"),
         F.when(F.col("humidity_nan"), nan).otherwise(F.col("humidity")).alias("humidity"),
@@ -128,7 +128,7 @@ def rolling_buffers(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     """
     prepared = points.select(
         "device_id", "partition", "offset", F.unix_micros("enqueued_time").alias("enqueued_us"),
-        "point_time", "temperature", "humidity",
+        F.expr(CLOCK_TEXT), "temperature", "humidity",
     )
     snapshots = prepared.groupBy("device_id").applyInPandasWithState(
         _buffer_updater(n), SNAPSHOT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
@@ -136,7 +136,7 @@ def rolling_buffers(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     nan = F.lit(float("nan"))
     return snapshots.select(
         "device_id", "rank", "partition", "offset", F.timestamp_micros("enqueued_us").alias("enqueued_time"),
-        "point_time",
+        F.expr(CLOCK),
         F.when(F.col("temperature_nan"), nan).otherwise(F.col("temperature")).alias("temperature"),
         F.when(F.col("humidity_nan"), nan).otherwise(F.col("humidity")).alias("humidity"),
     )
