@@ -124,3 +124,28 @@ def test_curated_sql_view_equals_dataframe_form(spark):
     a = sorted(map(repr, curated_telemetry(df).collect()))
     b = sorted(map(repr, curated_telemetry_sql(df, "cases_view").collect()))
     assert a == b
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        # deliberately broken bodies, made up for the test
+        '{"temperature": 1, "humidity": 2} x',
+        '{"temperature": 1, "humidity": 2}{"a": 3}',
+        '{"temperature": 1, "humidity": 2},{"a": 3}',
+        '{"temperature": 1, "humidity": 2}]',
+        "{'temperature': 1, 'humidity': 2}",
+        b'{"temperature": 1, "humidity": 2, "name": "\xff"}',
+        '{"temperature": Infinity, "humidity": 2}',
+        '{"temperature": +INF, "humidity": 2}',
+        '{"temper\\u0061ture": "NaN", "humidity": 2}',
+    ],
+)
+def test_bodies_that_are_no_json_object(spark, body):
+    row = bad_record_quarantine(envelopes(spark, [envelope(body)])).first()
+    assert (row.valid, row.reason) == (False, "malformed")
+
+
+def test_a_bare_nan_beside_a_nested_string_of_the_same_name(spark):
+    body = '{"temperature": NaN, "humidity": 2, "x": {"temperature": "a"}}'
+    assert bad_record_quarantine(envelopes(spark, [envelope(body)])).first().reason == "not_a_number"

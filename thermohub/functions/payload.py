@@ -7,17 +7,18 @@ so Catalyst prunes everything else and the work stays inside generated code.
 Field kinds:
 
 * ``int``: a JSON integer in the 32-bit signed range, else null.
-* ``double``: a JSON number; the bare token ``NaN`` gives NaN. Strings are never
-  converted (Spark's JSON reader would turn the text ``"NaN"`` into NaN; a guard
-  undoes that).
+* ``double``: a finite JSON number; the bare token ``NaN`` gives NaN. Strings are
+  never converted (Spark's JSON reader would turn the text ``"NaN"`` into NaN; a
+  guard undoes that).
 * ``string``: a JSON string, unescaped. Read as a variant so that a number or an
   object under the key gives null instead of its JSON text.
 * ``present``: true when the key exists, whatever its value (JSON null included).
 * ``int_or_absent``: like ``int``, read as a variant, with an extra member
   ``<key>_present`` telling whether the key exists at all.
 
-``malformed`` is true when a non-empty body is not one JSON object (a leading
-byte-order mark counts as invalid) or when a requested field holds a value of
+``malformed`` is true when a non-empty body is not exactly one JSON object in
+valid UTF-8 (a leading byte-order mark or text behind the object makes it
+invalid) or when a requested field holds a value of
 the wrong type or range.
 """
 
@@ -52,7 +53,8 @@ _SPARK_TYPES = {
     "int_or_absent": T.VariantType(),
 }
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_STRICT = {"allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT}
 
 
 def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[str] = ()) -> Column:
@@ -69,7 +71,7 @@ def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[st
     )
     parsed = F.from_json(text, schema, _JSON_OPTIONS)
     members: list[Column] = []
-    wrong_type: list[Column] = [parsed.getField(CORRUPT).isNotNull()]
+    wrong_type: list[Column] = [parsed.getField(CORRUPT).isNotNull(), ~_one_object(text)]
     for name, kind in fields.items():
         raw = parsed.getField(name)
         if kind == "string":
@@ -77,9 +79,9 @@ def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[st
             value = F.when(vtype == F.lit("STRING"), F.variant_get(raw, "$", "string"))
             wrong_type.append(raw.isNotNull() & ~vtype.isin("STRING", "VOID"))
         elif kind == "double":
-            quoted = _quoted_special(text, name, raw)
-            value = F.when(~quoted, raw)
-            wrong_type.append(quoted)
+            special = _no_number(text, name, raw)
+            value = F.when(~special, raw)
+            wrong_type.append(special)
         elif kind == "present":
             value = raw.isNotNull()
         elif kind == "int_or_absent":
@@ -97,11 +99,24 @@ def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[st
     return F.struct(*members, malformed.alias("malformed"))
 
 
-def _quoted_special(text: Column, name: str, value: Column) -> Column:
-    """True when a double came from a quoted ``"NaN"``/``"Infinity"`` string."""
+def _one_object(text: Column) -> Column:
+    """True when the text is valid UTF-8 and one JSON value with nothing behind it.
+
+    The JSON reader stops after the first value. As the first of two members of an array, the text
+    has to end where its value ends.
+    """
+    members = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_:boolean>>", _STRICT)
+    return F.coalesce(F.is_valid_utf8(text) & (F.size(members) == 2), F.lit(False))
+
+
+def _no_number(text: Column, name: str, value: Column) -> Column:
+    """True when a double is infinite, or came from a string such as ``"NaN"``.
+
+    Read as a string, the bare token NaN keeps quotes that the string does not have.
+    """
+    as_text = F.from_json(text, f"`{name}` string", _STRICT).getField(name)
     special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    pattern = '"' + name + r'"\s*:\s*"'
-    return F.coalesce(special & text.rlike(pattern), F.lit(False))
+    return F.when(special, F.coalesce(as_text != '"NaN"', F.lit(True))).otherwise(F.lit(False))
 
 
 def _any(conds: list[Column]) -> Column:
