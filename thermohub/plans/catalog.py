@@ -65,6 +65,8 @@ JOBS: dict[str, Job] = {
     "report_averages": classifier.report_averages,
     "evaluation_report": classifier.evaluation_report,
     "model_publish": classifier.model_publish,
+    "maintenance_forecast": classifier.maintenance_forecast,
+    "feature_drift_report": classifier.feature_drift_report,
     # streams
     "stream_message_count": streams.stream_message_count,
     "monitor_last_points_stream": streams.monitor_last_points_stream,

@@ -18,7 +18,9 @@ from thermohub.functions.scoring import (
     prediction,
     score_columns,
 )
+from thermohub.operators import forecast
 from thermohub.operators import model as clf
+from thermohub.operators.drift import feature_drift
 from thermohub.operators.messages import distinct_positions
 from thermohub.operators.readings import readings
 from thermohub.sources import sinks, tables
@@ -304,3 +306,20 @@ def edge_prediction_agreement(spark: SparkSession, data_dir: str, name: str = cl
         .agg(F.count(F.lit(1)).alias("n_scored"), F.count(F.when(F.col("agree"), 1)).alias("n_agree"))
         .withColumn("agreement_rate", F.col("n_agree") / F.col("n_scored"))
     )
+
+
+def maintenance_forecast(spark: SparkSession, data_dir: str, limit: float = 0.5, name: str = clf.MODEL_NAME) -> DataFrame:
+    """When each device's share of anomalous readings will reach ``limit``, to plan its maintenance."""
+    scored = _scored_readings(spark, data_dir, name).where("device_id is not null")
+    return forecast.maintenance_forecast(scored.withColumn("day", utc_date("enqueued_time")), limit)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's live readings are from the training readings, to know when to retrain."""
+    live = readings(tables.hub_messages(spark, data_dir), keep_without_device=True)
+    live = live.withColumn("day", utc_date("enqueued_time")).unpivot("day", ["temperature", "humidity"], "feature", "value")
+    training = tables.anomaly_training(spark, data_dir).select(
+        *[F.col(trained).cast("double").alias(measured) for trained, measured in TELEMETRY_FEATURES.items()]
+    )
+    training = training.unpivot([], ["temperature", "humidity"], "feature", "value")
+    return feature_drift(live, training.where("value is not null and not isnan(value)"))
