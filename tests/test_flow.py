@@ -8,9 +8,9 @@ from thermohub.plans import flows
 from thermohub.sources import tables
 
 
-def test_score_and_monitor_flow(spark):
+def test_score_and_monitor_flow_without_an_outage(spark):
     data_dir = str(data_root() / "sf0.01")
-    got = flows.score_and_monitor_flow(spark, data_dir).collect()
+    got = flows.score_and_monitor_flow(spark, data_dir, outage_seconds=0).collect()
     model = clf.resolve_model(tables.model_registry(spark, data_dir), "temp_anomaly_clf")
     weights = dict(zip(model.features, model.coefficients))
     samples = [

@@ -85,3 +85,37 @@ def test_clock_text_ends_where_it_ends(spark):
 
 def test_a_margin_that_is_no_number_is_no_anomaly(spark):
     assert spark.range(1).select(prediction(F.lit(float("nan")))).first()[0] == 0
+
+
+def test_late_messages_withdraw_and_move_alerts(spark, tmp_path):
+    work = str(tmp_path / "work")
+    noon = dt.datetime(2026, 3, 4, 12, tzinfo=dt.timezone.utc)
+    at = lambda offset, minute, device="a": envelope(None, offset=offset, enqueued=noon + dt.timedelta(minutes=minute), device=device)
+
+    def alerts():
+        rows = streams.stream_offline_alerts(spark, str(tmp_path), work_dir=work)
+        minute = (F.unix_timestamp("last_seen") - int(noon.timestamp())) / 60
+        return sorted(tuple(r) for r in rows.select("device_id", minute.cast("int")).collect())
+
+    land(spark, tmp_path, [at(1, 0), at(2, 10)])
+    assert alerts() == []
+    # a message without a device moves the clock, and neither device has to return
+    land(spark, tmp_path, [at(3, 5, "b"), at(4, 31, None)])
+    assert alerts() == [("a", 10), ("b", 5)]
+    land(spark, tmp_path, [at(5, 20), at(6, 15, "b")])
+    assert alerts() == [("a", 20), ("b", 15)]
+    assert alerts() == [("a", 20), ("b", 15)]
+    land(spark, tmp_path, [at(7, 25), at(8, 60)])
+    assert alerts() == [("a", 25), ("b", 15)]
+
+
+def test_the_telemetry_service_goes_on_where_it_stopped(spark, tmp_path):
+    work = str(tmp_path / "work")
+    old = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    counts = lambda: [tuple(r)[1:] for r in streams.live_telemetry_service(spark, str(tmp_path), work_dir=work).collect()]
+    land(spark, tmp_path, [reading(1, 4), reading(1, 4), reading(2, 4, created=old)])
+    assert counts() == [(3, 1, 0, 2)]
+    land(spark, tmp_path, [envelope("no json", offset=3, enqueued=dt.datetime(2026, 3, 4, 5, tzinfo=dt.timezone.utc))])
+    assert counts() == counts() == [(4, 1, 1, 2)]
+    stored = spark.read.parquet(f"{work}/messages")
+    assert [r.reason for r in stored.where("outcome = 'rejected'").collect()] == ["malformed"]

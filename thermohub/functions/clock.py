@@ -23,7 +23,12 @@ def parse_device_clock(text: Column) -> Column:
     return F.when(text.rlike(DEVICE_CLOCK_PATTERN), normalised.try_cast("timestamp_ntz"))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant as the zone-less time that a clock set to UTC shows, whatever the session's time zone."""
+    seconds = F.unix_micros(ts).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def format_device_clock(ts: Column) -> Column:
     """An instant as device clock text in UTC (date, newline, time)."""
-    utc_wall = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall, DEVICE_CLOCK_FORMAT)
+    return F.date_format(utc_wall_clock(ts), DEVICE_CLOCK_FORMAT)

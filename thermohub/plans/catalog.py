@@ -82,6 +82,8 @@ JOBS: dict[str, Job] = {
     "stream_window_averages": streams.stream_window_averages,
     "stream_alert_counts": streams.stream_alert_counts,
     "stream_device_last_seen": streams.stream_device_last_seen,
+    "stream_offline_alerts": streams.stream_offline_alerts,
+    "live_telemetry_service": streams.live_telemetry_service,
     # end to end
     "score_and_monitor_flow": flows.score_and_monitor_flow,
 }

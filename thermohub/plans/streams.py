@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from thermohub.functions.envelope import device_id, message_id, utc_date
 from thermohub.operators import model as clf
+from thermohub.operators.messages import OFFLINE_LIMIT_SECONDS
 from thermohub.operators.readings import curated_telemetry
 from thermohub.sources import rebuilds, sinks, tables
 from thermohub.sources.workspace import run_folder
-from thermohub.streaming import jobs
+from thermohub.streaming import jobs, silences
 from thermohub.streaming.changelog import current_snapshots, current_state, read_changelog
 
 
@@ -228,3 +229,30 @@ def monitor_last_points_stream(spark: SparkSession, data_dir: str, n: int = 10,
     return current_snapshots(_changelog(spark, f"{work}/buffers"), ["device_id"]).select(
         "device_id", "rank", "partition", "offset", "enqueued_time", "point_time", "temperature", "humidity"
     )
+
+
+def stream_offline_alerts(
+    spark: SparkSession, data_dir: str, threshold_seconds: float = 600, work_dir: str | None = None
+) -> DataFrame:
+    """Alerts for silences longer than the threshold, those of devices that never returned included."""
+    work = work_dir or run_folder(spark, "offline-alerts")
+    sinks.run_to_end(silences.offline_alerts(spark, _source(data_dir), f"{work}/alerts", f"{work}/_checkpoint", threshold_seconds))
+    return silences.standing_alerts(spark, f"{work}/alerts")
+
+
+def live_telemetry_service(
+    spark: SparkSession, data_dir: str, ttl_seconds: int = OFFLINE_LIMIT_SECONDS, work_dir: str | None = None
+) -> DataFrame:
+    """Archive, expire, reject and store the log's messages; returns each day's counts from what was written."""
+    work = work_dir or run_folder(spark, "telemetry-service")
+    for query in jobs.telemetry_service(
+        spark, _source(data_dir), f"{work}/archive", f"{work}/messages", f"{work}/_checkpoint", ttl_seconds
+    ):
+        sinks.run_to_end(query)
+    archived = sinks.read_avro_archive(spark, f"{work}/archive").select(
+        utc_date("enqueued_time").alias("day"), F.lit("archived").alias("outcome")
+    )
+    others = spark.read.parquet(f"{work}/messages").select(F.col("date_enqueued").alias("day"), "outcome")
+    return archived.unionByName(others).groupBy("day").agg(
+        *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("archived", "expired", "rejected", "stored")]
+    )

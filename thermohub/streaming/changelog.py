@@ -8,7 +8,7 @@ value of a group is its row from the highest batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COL = "batch_id"
 
 
-def _writer(path: str, fmt: str):
+def _writer(path: str, fmt: str, prepare: Callable[[DataFrame, int], DataFrame] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COL}={batch_id}")
+        rows = prepare(batch, batch_id) if prepare else batch
+        rows.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COL}={batch_id}")
 
     return write
 
@@ -32,12 +33,16 @@ def changelog_sink(
     fmt: str = "parquet",
     available_now: bool = True,
     processing_time: str | None = None,
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Append each micro-batch's updated rows to ``path`` under its batch id."""
+    """Append each micro-batch's updated rows to ``path`` under its batch id.
+
+    ``prepare`` turns a batch and its id into the rows to store.
+    """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_writer(path, fmt))
+        .foreachBatch(_writer(path, fmt, prepare))
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermohub.functions.envelope import body_text, device_id, hour_start, message_id
+from thermohub.functions.envelope import body_text, device_id, hour_start, message_id, seconds_between, utc_date, utc_hour
 from thermohub.functions.payload import is_reading, parse_fields, reading_fields, reject_reason
 from thermohub.functions.scoring import LinearModel, confidence, prediction
-from thermohub.operators.messages import TELEMETRY_INPUT, input_filter
+from thermohub.operators.messages import OFFLINE_LIMIT_SECONDS, TELEMETRY_INPUT, input_filter
 from thermohub.operators.readings import ALERT_THRESHOLD, curated_telemetry, readings, scored_telemetry
 from thermohub.operators.series import series_points
 from thermohub.sources import sinks
@@ -281,6 +281,41 @@ def score_stream(
     return [q_out, q_rej, q_cnt]
 
 
+def telemetry_service(
+    spark: SparkSession,
+    source: str,
+    archive_path: str,
+    table_path: str,
+    checkpoint: str,
+    ttl_seconds: int = OFFLINE_LIMIT_SECONDS,
+    max_files_per_trigger: int | None = None,
+    **trigger,
+) -> list[StreamingQuery]:
+    """Archive every message, and store it once more by what becomes of it.
+
+    The table is partitioned by ``outcome`` (expired, rejected or stored) and by arrival date and
+    hour. Rejected messages carry a reason, stored ones their reading.
+    """
+    stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    archive = sinks.avro_archive(stream, archive_path, f"{checkpoint}/archive", **trigger)
+    text = body_text()
+    p = parse_fields(text, reading_fields())
+    expired = F.coalesce(seconds_between("enqueued_time", "created_time") > ttl_seconds, F.lit(False))
+    parsed = stream.select("*", expired.alias("expired"), p.alias("p"), reject_reason(text, p).alias("reason"))
+    outcome = F.when(F.col("expired"), "expired").when(F.col("reason").isNotNull(), "rejected").otherwise("stored")
+    sorted_out = parsed.select(
+        *stream.columns,
+        F.when(~F.col("expired"), F.col("reason")).alias("reason"),
+        F.col("p.temperature").alias("temperature"),
+        F.col("p.humidity").alias("humidity"),
+        outcome.alias("outcome"),
+        utc_date("enqueued_time").alias("date_enqueued"),
+        utc_hour("enqueued_time").alias("hour_enqueued"),
+    )
+    partitions = ["outcome", *sinks.CURATED_PARTITIONS]
+    return [archive, sinks.partitioned_append(sorted_out, table_path, f"{checkpoint}/table", partition_by=partitions, **trigger)]
+
+
 def monitor_buffers(
     spark: SparkSession,
     source: str,
