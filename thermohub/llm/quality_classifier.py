@@ -85,9 +85,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
 
 
-def _features(docs: DataFrame, limit: int) -> np.ndarray:
-    """Features of at most ``limit`` documents, picked by a hash of their ids."""
-    picked = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def _features(docs: DataFrame, ids: DataFrame, limit: int) -> np.ndarray:
+    """Features of at most ``limit`` of the documents with these ids, picked by a hash of the id.
+
+    Only ids are shuffled: the few picked ones go to where the texts are.
+    """
+    picked = F.broadcast(ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +111,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     training = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
     known = labels.select("doc_id", "quality").where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good = training.join(known.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return fit_nonnegative(_features(good, fit_rows), _features(training, fit_rows), prior or 0.0)
+    ids = training.select("doc_id")
+    good = ids.join(known.where("quality = 1"), "doc_id", "left_semi")
+    return fit_nonnegative(_features(training, good, fit_rows), _features(training, ids, fit_rows), prior or 0.0)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, score: str = "quality_score") -> DataFrame:
