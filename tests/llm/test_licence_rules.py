@@ -3,6 +3,37 @@
 from tests.llm.corpus import ODD, documents
 from thermohub.llm.licence_rules import RULES, SENTENCES, scan_licences
 
+GPL = """
+This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+"""
+WARRANTY = """
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+MPL = """
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+APACHE = """
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
 
 def scanned(spark, texts):
     rows = scan_licences(documents(spark, list(enumerate(texts)))).collect()
@@ -15,6 +46,22 @@ def test_every_rule_is_found_in_its_own_sentences(spark):
         assert licence in found
 
 
+def test_notices_as_they_stand_in_source_files(spark):
+    gpl3, gpl2 = GPL.format(":", ",", 3), GPL.format(";", ";", 2)
+    notices = {
+        gpl3 + WARRANTY: "GPL-3.0-or-later",
+        gpl2 + WARRANTY: "GPL-2.0-or-later",
+        GPL.format(";", ";", 3) + WARRANTY: "GPL-3.0-or-later",
+        GPL.format(";", ",", 2) + WARRANTY: "GPL-2.0-or-later",
+        gpl3: "GPL-3.0-or-later",
+        gpl2: "GPL-2.0-or-later",
+        MPL: "MPL-2.0",
+        APACHE: "Apache-2.0",
+    }
+    commented = ["\n".join(f" * {line}".rstrip() for line in notice.splitlines()) for notice in notices]
+    assert scanned(spark, [*notices, *commented]) == [[name] for name in notices.values()] * 2
+
+
 def test_odd_rows_have_no_licence(spark):
     rows = scan_licences(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD) and all(r.licences == [] and r.sentence_ids == [] for r in rows)

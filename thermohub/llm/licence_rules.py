@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermohub.llm.storage import table
 
-#: Known sentences of licence texts, normalised: lower case, words only.
+#: Known sentences of licence texts, normalised: lower case, words only. A colon or semicolon ends a sentence too.
 SENTENCES = {
     "apache-grant": "licensed under the apache license version 2 0",
     "apache-grant-full": "licensed under the apache license version 2 0 the license",
@@ -30,9 +30,13 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl3-work": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3-later": "either version 3 of the license or at your option any later version",
+    "gpl2-later": "either version 2 of the license or at your option any later version",
+    "gpl3-terms-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-terms-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl-grant": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
@@ -49,8 +53,10 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
-    ("GPL-2.0-or-later", ["gpl2-free", "gpl-warranty"]),
+    ("GPL-3.0-or-later", ["gpl3-terms-later", "gpl-warranty", "gpl-implied"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "gpl3-later", "gpl-warranty", "gpl-implied"]),
+    ("GPL-2.0-or-later", ["gpl2-terms-later", "gpl-warranty", "gpl-implied"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "gpl2-later", "gpl-warranty", "gpl-implied"]),
     ("Apache-2.0", ["apache-grant-full"]),
     ("Apache-2.0", ["apache-grant"]),
     ("MIT", ["mit-release"]),
@@ -59,8 +65,10 @@ RULES = [
     ("MIT", ["mit-title-the"]),
     ("ISC", ["isc-grant"]),
     ("GPL-3.0-only", ["gpl3-work"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("GPL-3.0-or-later", ["gpl3-terms-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "gpl3-later"]),
+    ("GPL-2.0-or-later", ["gpl2-terms-later"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "gpl2-later"]),
     ("MPL-2.0", ["mpl-grant"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
@@ -72,7 +80,8 @@ RULES = [
 
 #: Each known sentence holds one of these words, so other texts need no sentence work.
 CUES = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribut|copyright|warranty|reserved"
-SENTENCE_END = r"(?<=[.!?:;])[\"')\]]*\s+|\n\s*\n"
+#: The full stop of "v. 2.0" ends no sentence.
+SENTENCE_END = r"(?<=[.!?:;])(?<!\b[vV]\.)[\"')\]]*\s+|\n\s*\n"
 
 
 def normalised_sentence(sentence: Column) -> Column:
