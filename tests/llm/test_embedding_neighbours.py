@@ -1,6 +1,7 @@
 """Near-duplicate embeddings against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
 from thermohub.llm.embedding_neighbours import near_vectors
 
@@ -33,5 +34,16 @@ def test_links_equal_those_of_all_pairs(spark):
     assert len(result) == len(rows) and all(r.kept == (r.vec_id == r.component_id) for r in result)
 
 
+@pytest.mark.parametrize("width", [8, 16])
+def test_short_vectors_find_their_links(spark, width):
+    draw = np.random.default_rng(width)
+    vectors = np.repeat(draw.normal(size=(300, width)), 2, 0) + draw.normal(size=(600, width)) * 0.12
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = int((unit @ unit.T >= 0.98).sum()) - len(unit)
+    rows = [(i, v.tolist(), 0, None) for i, v in enumerate(vectors)]
+    found = sum(r.n_links for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert want > 200 and 0.99 * want <= found <= want + 2
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

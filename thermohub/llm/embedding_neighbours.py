@@ -22,8 +22,10 @@ COSINE = 0.98
 FIT_ROWS = 10_000
 FIT_STEPS = 30
 TABLES = 24
-#: Bits of the code that key one table.
+#: Most bits of the code that key one table, and the largest share of the code that they may be:
+#: tables with nearly the same bits would all lose the same links.
 KEY_BITS = 16
+KEY_SHARE = 0.25
 
 
 def usable(vector: Column, label: Column) -> Column:
@@ -56,7 +58,7 @@ def table_keys(vectors: np.ndarray, centre: np.ndarray, rotation: np.ndarray, ta
     """For each vector and table, the table's bits of the code as a number."""
     code = ((vectors - centre) @ rotation >= 0).astype(np.int64)
     pick = np.random.default_rng(1)
-    width = min(bits, code.shape[1])
+    width = max(1, min(bits, int(code.shape[1] * KEY_SHARE)))
     chosen = np.stack([pick.permutation(code.shape[1])[:width] for _ in range(tables)])
     return (code[:, chosen] << np.arange(width)).sum(2)
 
