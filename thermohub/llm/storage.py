@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermohub.sources.workspace import run_folder
 
+#: The folders of the intermediate tables that this process has written.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write a DataFrame to a fresh shared folder and read it back.
 
     This cuts the lineage, so a lost executor costs no recomputation, and it gives the planner the
     true size: a side that turns out small is broadcast, a large one is shuffled.
     """
     folder = run_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(folder)
+    back = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folders[back] = folder
+    return back
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing reads them any more. Others are left alone."""
+    for df in tables:
+        folder = _folders.pop(df, None)
+        if folder is not None:
+            context = df.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
