@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import envelope, envelopes
-from thermohub.functions.payload import KNOWN_FIELDS, parse_fields, payload_kind, reading_fields, reject_reason
+from thermohub.functions.payload import KIND_FIELDS, KNOWN_FIELDS, parse_fields, payload_kind, reading_fields, reject_reason
 from thermohub.operators.readings import bad_record_quarantine, payload_parse, temperature_alert
 
 # Made up for the test, broken bodies included. Each case: body, (messageId, temperature, humidity), malformed
@@ -95,7 +95,7 @@ def test_payload_kind(spark):
     bodies = ['{"prediction":null}', '{"messageId":1}', '{"messageCount":0}', '{"status":"ok"}', '{"x":1}',
               "[1]", "bad", '{"messageId":2,"temperature":NaN}']
     df = spark.createDataFrame([(b,) for b in bodies], "t string")
-    kinds = [r.k for r in df.select(payload_kind(F.col("t")).alias("k")).collect()]
+    kinds = [r.k for r in df.select(payload_kind(F.col("t"), parse_fields(F.col("t"), KIND_FIELDS)).alias("k")).collect()]
     assert kinds == ["scored", "direct", "edge", "status", "other", "unreadable", "unreadable", "direct"]
 
 
@@ -126,21 +126,21 @@ def test_curated_sql_view_equals_dataframe_form(spark):
     assert a == b
 
 
-@pytest.mark.parametrize(
-    "body",
-    [
-        # deliberately broken bodies, made up for the test
-        '{"temperature": 1, "humidity": 2} x',
-        '{"temperature": 1, "humidity": 2}{"a": 3}',
-        '{"temperature": 1, "humidity": 2},{"a": 3}',
-        '{"temperature": 1, "humidity": 2}]',
-        "{'temperature': 1, 'humidity': 2}",
-        b'{"temperature": 1, "humidity": 2, "name": "\xff"}',
-        '{"temperature": Infinity, "humidity": 2}',
-        '{"temperature": +INF, "humidity": 2}',
-        '{"temper\\u0061ture": "NaN", "humidity": 2}',
-    ],
-)
+# Deliberately broken bodies, made up for the test.
+BROKEN = [
+    '{"temperature": 1, "humidity": 2} x',
+    '{"temperature": 1, "humidity": 2}{"a": 3}',
+    '{"temperature": 1, "humidity": 2},{"a": 3}',
+    '{"temperature": 1, "humidity": 2}]',
+    "{'temperature': 1, 'humidity': 2}",
+    b'{"temperature": 1, "humidity": 2, "name": "\xff"}',
+    '{"temperature": Infinity, "humidity": 2}',
+    '{"temperature": +INF, "humidity": 2}',
+    '{"temper\\u0061ture": "NaN", "humidity": 2}',
+]
+
+
+@pytest.mark.parametrize("body", BROKEN)
 def test_bodies_that_are_no_json_object(spark, body):
     row = bad_record_quarantine(envelopes(spark, [envelope(body)])).first()
     assert (row.valid, row.reason) == (False, "malformed")
@@ -149,3 +149,18 @@ def test_bodies_that_are_no_json_object(spark, body):
 def test_a_bare_nan_beside_a_nested_string_of_the_same_name(spark):
     body = '{"temperature": NaN, "humidity": 2, "x": {"temperature": "a"}}'
     assert bad_record_quarantine(envelopes(spark, [envelope(body)])).first().reason == "not_a_number"
+
+
+def test_broken_bodies_leave_no_value_behind(spark):
+    from thermohub.operators.readings import curated_telemetry, payload_parse, readings, temperature_alert
+    from thermohub.operators.series import series_points
+
+    bodies = [b for b in BROKEN if b"Infinity" not in (raw := b if isinstance(b, bytes) else b.encode()) and b"INF" not in raw and b"NaN" not in raw]
+    hot = [b.replace(b"1,", b"99,") if isinstance(b, bytes) else b.replace("1,", "99,") for b in bodies]
+    rows = envelopes(spark, [envelope(b, offset=i) for i, b in enumerate(hot)])
+    assert len(hot) == 6
+    assert {(r.temperature, r.humidity, r.malformed) for r in payload_parse(rows).collect()} == {(None, None, True)}
+    assert {(r.message_id, r.temperature, r.humidity) for r in curated_telemetry(rows).collect()} == {(None, None, None)}
+    assert {(r.temperature, r.temperature_alert) for r in temperature_alert(rows).collect()} == {(None, False)}
+    assert readings(rows).count() == 0
+    assert series_points(rows).where("temperature is not null or humidity is not null").count() == 0

@@ -4,6 +4,10 @@ Bodies are UTF-8 JSON objects in several dialects (direct, edge, scored,
 status). One ``from_json`` call parses a body into only the fields a job needs,
 so Catalyst prunes everything else and the work stays inside generated code.
 
+The JSON reader stops after the first value and ignores what follows. So a body
+is read as the first of two members of an array: it has to end where its value
+ends, or there are not two. All fields of a body that fails this are null.
+
 Field kinds:
 
 * ``int``: a JSON integer in the 32-bit signed range, else null.
@@ -26,11 +30,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 CORRUPT = "_corrupt_record"
 
 # Wire keys of the known payload dialects and the kind each is read as.
@@ -45,6 +48,9 @@ KNOWN_FIELDS: dict[str, str] = {
     "probability": "double",
 }
 
+# Keys that tell the dialects apart.
+KIND_FIELDS = {"prediction": "present", "messageId": "present", "messageCount": "present", "status": "present"}
+
 _SPARK_TYPES = {
     "int": T.IntegerType(),
     "double": T.DoubleType(),
@@ -54,7 +60,24 @@ _SPARK_TYPES = {
 }
 
 _STRICT = {"allowSingleQuotes": "false"}
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT}
+_NUMBERS = ("int", "double")
+
+
+def _members(text: Column, fields: Mapping[str, str]) -> Column:
+    """The text and an empty object, as an array of two objects; null if the text is no JSON."""
+    schema = T.StructType([T.StructField(name, _SPARK_TYPES[kind]) for name, kind in fields.items()])
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), _STRICT)
+    return F.when(F.is_valid_utf8(text), parsed)
+
+
+def with_payload(df: DataFrame, text: Column, fields: Mapping[str, str], lenient: Collection[str] = ()) -> DataFrame:
+    """Add the fields of ``text`` as a struct ``p``, as ``parse_fields`` gives them.
+
+    The parser runs in a generator, which Spark runs once. A plain column would be parsed again in
+    every filter on it, and for every field that the filter names.
+    """
+    once = df.select("*", F.explode(F.array(_members(text, fields))).alias("_members"))
+    return once.select(*df.columns, _fields_of(F.col("_members"), text, fields, lenient).alias("p"))
 
 
 def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[str] = ()) -> Column:
@@ -65,23 +88,24 @@ def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[st
     key in ``lenient`` (variant-read kinds only) gives null without marking the
     body malformed.
     """
-    schema = T.StructType(
-        [T.StructField(name, _SPARK_TYPES[kind]) for name, kind in fields.items()]
-        + [T.StructField(CORRUPT, T.StringType())]
-    )
-    parsed = F.from_json(text, schema, _JSON_OPTIONS)
+    return _fields_of(_members(text, fields), text, fields, lenient)
+
+
+def _fields_of(found: Column, text: Column, fields: Mapping[str, str], lenient: Collection[str]) -> Column:
+    body = F.when(F.size(found) == 2, F.get(found, F.lit(0)))
     members: list[Column] = []
-    wrong_type: list[Column] = [parsed.getField(CORRUPT).isNotNull(), ~_one_object(text)]
+    wrong_type: list[Column] = []
     for name, kind in fields.items():
-        raw = parsed.getField(name)
+        raw = body.getField(name)
         if kind == "string":
             vtype = F.schema_of_variant(raw)
             value = F.when(vtype == F.lit("STRING"), F.variant_get(raw, "$", "string"))
-            wrong_type.append(raw.isNotNull() & ~vtype.isin("STRING", "VOID"))
+            if name not in lenient:
+                wrong_type.append(raw.isNotNull() & ~vtype.isin("STRING", "VOID"))
         elif kind == "double":
-            special = _no_number(text, name, raw)
-            value = F.when(~special, raw)
-            wrong_type.append(special)
+            # as branches, not as operands, so that Spark reads the text again only when it has to
+            value = F.when(~_special(raw), raw).when(_bare_nan(text, name), raw)
+            wrong_type.append(F.when(_special(raw), ~_bare_nan(text, name)).otherwise(F.lit(False)))
         elif kind == "present":
             value = raw.isNotNull()
         elif kind == "int_or_absent":
@@ -91,32 +115,34 @@ def parse_fields(text: Column, fields: Mapping[str, str], lenient: Collection[st
             members.append(raw.isNotNull().alias(name + "_present"))
         else:
             value = raw
-        if kind == "string" and name in lenient:
-            wrong_type.pop()
         members.append(value.alias(name))
+    numbers = {name: _SPARK_TYPES[kind] for name, kind in fields.items() if kind in _NUMBERS}
+    if numbers:
+        missing = _any([body.getField(name).isNull() for name in numbers])
+        wrong_type.append(F.when(missing, _has_wrong_type(text, numbers)).otherwise(F.lit(False)))
     nonempty = text.isNotNull() & (F.length(text) > 0)
-    malformed = nonempty & (parsed.isNull() | _any(wrong_type))
+    malformed = nonempty & _any([body.isNull(), *wrong_type])
     return F.struct(*members, malformed.alias("malformed"))
 
 
-def _one_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 and one JSON value with nothing behind it.
+def _special(value: Column) -> Column:
+    """NaN or infinite. Null counts as neither."""
+    return F.coalesce(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(False))
 
-    The JSON reader stops after the first value. As the first of two members of an array, the text
-    has to end where its value ends.
-    """
-    members = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_:boolean>>", _STRICT)
-    return F.coalesce(F.is_valid_utf8(text) & (F.size(members) == 2), F.lit(False))
+
+def _bare_nan(text: Column, name: str) -> Column:
+    """Whether a field holds the token NaN. Read as text, it keeps quotes that a string does not have."""
+    return F.from_json(text, f"`{name}` string", _STRICT).getField(name) == F.lit('"NaN"')
 
 
-def _no_number(text: Column, name: str, value: Column) -> Column:
-    """True when a double is infinite, or came from a string such as ``"NaN"``.
+def _has_wrong_type(text: Column, fields: Mapping[str, T.DataType]) -> Column:
+    """True when a field has a value that is not of its type.
 
-    Read as a string, the bare token NaN keeps quotes that the string does not have.
+    This takes another parse, so ask only for bodies that lack a field.
     """
-    as_text = F.from_json(text, f"`{name}` string", _STRICT).getField(name)
-    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(special, F.coalesce(as_text != '"NaN"', F.lit(True))).otherwise(F.lit(False))
+    schema = T.StructType([T.StructField(name, kind) for name, kind in fields.items()] + [T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT})
+    return parsed.getField(CORRUPT).isNotNull()
 
 
 def _any(conds: list[Column]) -> Column:
@@ -137,17 +163,10 @@ def reading_fields(extra: Mapping[str, str] | None = None) -> dict[str, str]:
 def is_reading(p: Column) -> Column:
     """A usable reading: a JSON object with numeric, non-NaN temperature and humidity.
 
-    ``p`` must come from ``parse_fields`` with only the reading fields (plus
-    fields whose type errors are irrelevant must not be in the same struct).
+    ``p`` must come from ``parse_fields`` with at least the reading fields.
     """
     t, h = p.getField("temperature"), p.getField("humidity")
-    return (
-        ~p.getField("malformed")
-        & t.isNotNull()
-        & h.isNotNull()
-        & ~F.isnan(t)
-        & ~F.isnan(h)
-    )
+    return t.isNotNull() & h.isNotNull() & ~F.isnan(t) & ~F.isnan(h)
 
 
 def reject_reason(text: Column, p: Column) -> Column:
@@ -165,12 +184,12 @@ def reject_reason(text: Column, p: Column) -> Column:
     )
 
 
-def payload_kind(text: Column) -> Column:
+def payload_kind(text: Column, p: Column) -> Column:
     """Dialect of a body: unreadable, scored, direct, edge, status or other.
 
-    Keys are tested for presence (a JSON null counts as present).
+    Keys are tested for presence (a JSON null counts as present). ``p`` is
+    ``parse_fields(text, KIND_FIELDS)``.
     """
-    p = parse_fields(text, {k: "present" for k in ("prediction", "messageId", "messageCount", "status")})
     unreadable = text.isNull() | (F.length(text) == 0) | p.getField("malformed")
     return (
         F.when(unreadable, F.lit("unreadable"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermohub.llm.phrase_trie import Trie, build
-from thermohub.llm.storage import discard, stored, table
+from thermohub.llm.storage import stored, table
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -29,7 +29,7 @@ COVERED_SHARE = 100
 NO_LANG = "und"
 #: Bytes of the phrases in one trie (more phrases take further passes), and of text handled at once.
 TRIE_BYTES = 8_000_000
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 3_000_000
 
 SPACE, BREAK = 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -55,9 +55,10 @@ class Words(NamedTuple):
         """The phrases of ``size`` words from these words on."""
         starts = self.starts[first]
         sizes = self.ends[first + size - 1] - starts
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.text[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
-        return pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        place = np.repeat((starts - offsets[:-1]).astype(np.int32), sizes)
+        place += np.arange(len(place), dtype=np.int32)
+        return pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(self.text[place])])
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:

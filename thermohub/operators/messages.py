@@ -20,7 +20,7 @@ from thermohub.functions.envelope import (
     seconds_between,
     utc_date,
 )
-from thermohub.functions.payload import payload_kind
+from thermohub.functions.payload import KIND_FIELDS, payload_kind, with_payload
 from thermohub.operators.segments import segmented
 
 TELEMETRY_INPUT = "telemetryInput"
@@ -214,7 +214,9 @@ def approx_distinct_devices_hourly(envelopes: DataFrame, rsd: float = 0.01) -> D
 def dialect_mix_by_device(envelopes: DataFrame) -> DataFrame:
     """Messages per device and payload kind (scored, direct, edge, status, other, unreadable)."""
     rows = distinct_positions(
-        envelopes.select("partition", "offset", device_id().alias("device_id"), payload_kind(body_text()).alias("kind"))
+        with_payload(envelopes, body_text(), KIND_FIELDS).select(
+            "partition", "offset", device_id().alias("device_id"), payload_kind(body_text(), F.col("p")).alias("kind")
+        )
     )
     return rows.groupBy("device_id", "kind").agg(F.count(F.lit(1)).alias("n_messages"))
 

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermohub.functions.envelope import body_text, device_id, hour_start, utc_date, utc_hour
-from thermohub.functions.payload import KNOWN_FIELDS, is_reading, parse_fields, reading_fields, reject_reason
+from thermohub.functions.payload import KNOWN_FIELDS, is_reading, reading_fields, reject_reason, with_payload
 from thermohub.operators.messages import distinct_positions
 from thermohub.operators.segments import segmented
 
 ALERT_THRESHOLD = 30.0
+CURATED_FIELDS = {"messageId": "int", "temperature": "double", "humidity": "double"}
 
 
 def readings(envelopes: DataFrame, dedup: bool = True, keep_without_device: bool = False) -> DataFrame:
@@ -24,9 +25,9 @@ def readings(envelopes: DataFrame, dedup: bool = True, keep_without_device: bool
 
     Columns: partition, offset, enqueued_time, device_id, temperature, humidity.
     """
-    p = parse_fields(body_text(), reading_fields())
     rows = (
-        envelopes.select("partition", "offset", "enqueued_time", device_id().alias("device_id"), p.alias("p"))
+        with_payload(envelopes, body_text(), reading_fields())
+        .select("partition", "offset", "enqueued_time", device_id().alias("device_id"), "p")
         .where(is_reading(F.col("p")))
         .select(
             "partition", "offset", "enqueued_time", "device_id",
@@ -45,9 +46,8 @@ def alert_flag(temperature: Column, threshold: float = ALERT_THRESHOLD) -> Colum
 
 def temperature_alert(envelopes: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Every message with its parsed temperature and alert flag."""
-    p = parse_fields(body_text(), {"temperature": "double"})
-    t = p.getField("temperature")
-    return envelopes.select(
+    t = F.col("p.temperature")
+    return with_payload(envelopes, body_text(), {"temperature": "double"}).select(
         "partition", "offset", device_id().alias("device_id"), t.alias("temperature"),
         alert_flag(t, threshold).alias("temperature_alert"),
     )
@@ -82,9 +82,9 @@ def hourly_device_stats(envelopes: DataFrame) -> DataFrame:
 
 
 def daily_fleet_summary(envelopes: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    p = parse_fields(body_text(), reading_fields())
+    p = F.col("p")
     rows = distinct_positions(
-        envelopes.select(
+        with_payload(envelopes, body_text(), reading_fields()).select(
             "partition", "offset", "enqueued_time", device_id().alias("device_id"),
             F.when(is_reading(p), p.getField("temperature")).alias("t"),
             is_reading(p).alias("ok"),
@@ -160,8 +160,8 @@ def alert_episodes(envelopes: DataFrame, threshold: float = ALERT_THRESHOLD) ->
 
 def curated_telemetry(envelopes: DataFrame) -> DataFrame:
     """The curated telemetry row of every message, repeats kept, none dropped."""
-    p = parse_fields(body_text(), {"messageId": "int", "temperature": "double", "humidity": "double"})
-    return envelopes.select(
+    p = F.col("p")
+    return with_payload(envelopes, body_text(), CURATED_FIELDS).select(
         p.getField("messageId").alias("message_id"),
         utc_date("enqueued_time").alias("date_enqueued"),
         utc_hour("enqueued_time").alias("hour_enqueued"),
@@ -185,8 +185,8 @@ FROM {view}
 def curated_telemetry_sql(envelopes: DataFrame, view: str = "hub_decoded") -> DataFrame:
     """The curated rows through SQL: decoded envelopes are registered as a temporary view
     and the arrival date and hour are added in a query, which works on a stream as well."""
-    p = parse_fields(body_text(), {"messageId": "int", "temperature": "double", "humidity": "double"})
-    envelopes.select(
+    p = F.col("p")
+    with_payload(envelopes, body_text(), CURATED_FIELDS).select(
         p.getField("messageId").alias("message_id"), "enqueued_time", device_id().alias("device_id"),
         p.getField("temperature").alias("temperature"), p.getField("humidity").alias("humidity"),
     ).createOrReplaceTempView(view)
@@ -195,14 +195,12 @@ def curated_telemetry_sql(envelopes: DataFrame, view: str = "hub_decoded") -> Da
 
 def scored_telemetry(envelopes: DataFrame) -> DataFrame:
     """Curated rows of the gateways' scored messages, keeping prediction, confidence and device clock."""
-    p = parse_fields(
-        body_text(),
-        {
-            "prediction": "int_or_absent", "probability": "double", "temperature": "double",
-            "humidity": "double", "timestamp": "string",
-        },
-    )
-    return envelopes.where(p.getField("prediction_present")).select(
+    p = F.col("p")
+    fields = {
+        "prediction": "int_or_absent", "probability": "double", "temperature": "double",
+        "humidity": "double", "timestamp": "string",
+    }
+    return with_payload(envelopes, body_text(), fields).where(p.getField("prediction_present")).select(
         utc_date("enqueued_time").alias("date_enqueued"),
         utc_hour("enqueued_time").alias("hour_enqueued"),
         "enqueued_time",
@@ -217,8 +215,8 @@ def scored_telemetry(envelopes: DataFrame) -> DataFrame:
 
 def payload_parse(envelopes: DataFrame) -> DataFrame:
     """Every body parsed into the union of the known payload fields, with a malformed flag."""
-    p = parse_fields(body_text(), KNOWN_FIELDS)
-    return envelopes.select(
+    p = F.col("p")
+    return with_payload(envelopes, body_text(), KNOWN_FIELDS).select(
         "partition",
         "offset",
         p.getField("messageId").alias("message_id"),
@@ -236,9 +234,9 @@ def payload_parse(envelopes: DataFrame) -> DataFrame:
 def bad_record_quarantine(envelopes: DataFrame) -> DataFrame:
     """Every message with its parsed reading, ``valid`` and the first reject reason."""
     text = body_text()
-    p = parse_fields(text, reading_fields())
+    p = F.col("p")
     reason = reject_reason(text, p)
-    return envelopes.select(
+    return with_payload(envelopes, text, reading_fields()).select(
         "partition",
         "offset",
         device_id().alias("device_id"),
@@ -251,10 +249,9 @@ def bad_record_quarantine(envelopes: DataFrame) -> DataFrame:
 
 def quarantine_reason_summary(envelopes: DataFrame) -> DataFrame:
     text = body_text()
-    p = parse_fields(text, reading_fields())
     rows = distinct_positions(
-        envelopes.select(
-            "partition", "offset", "enqueued_time", device_id().alias("device_id"), reject_reason(text, p).alias("reason")
+        with_payload(envelopes, text, reading_fields()).select(
+            "partition", "offset", "enqueued_time", device_id().alias("device_id"), reject_reason(text, F.col("p")).alias("reason")
         ).where(F.col("reason").isNotNull())
     )
     per_device = rows.groupBy(utc_date("enqueued_time").alias("day"), "reason", "device_id").agg(
@@ -267,8 +264,8 @@ def quarantine_reason_summary(envelopes: DataFrame) -> DataFrame:
 
 def message_id_gaps(envelopes: DataFrame) -> DataFrame:
     """Estimate lost readings of direct devices from gaps in their message numbers."""
-    p = parse_fields(body_text(), {"messageId": "int"})
-    rows = envelopes.select(device_id().alias("device_id"), p.getField("messageId").alias("mid")).where(
+    numbered = with_payload(envelopes, body_text(), {"messageId": "int"})
+    rows = numbered.select(device_id().alias("device_id"), F.col("p.messageId").alias("mid")).where(
         F.col("device_id").isNotNull() & F.col("mid").isNotNull()
     )
     per_id = rows.groupBy("device_id", "mid").agg(F.count(F.lit(1)).alias("n"))
@@ -333,12 +330,11 @@ def alert_property_mismatch(envelopes: DataFrame, threshold: float = ALERT_THRES
     Direct devices compute the flag themselves; a mismatch points at firmware
     with another threshold or comparison. Only readings carrying the property count.
     """
-    p = parse_fields(body_text(), reading_fields())
     rows = distinct_positions(
-        envelopes.select(
+        with_payload(envelopes, body_text(), reading_fields()).select(
             "partition", "offset", device_id().alias("device_id"),
             F.col("properties").getItem("temperatureAlert").alias("sent"),
-            p.alias("p"),
+            "p",
         ).where(is_reading(F.col("p")) & F.col("sent").isNotNull())
         .select("partition", "offset", "device_id", "sent", alert_property(alert_flag(F.col("p.temperature"), threshold)).alias("rule"))
     )

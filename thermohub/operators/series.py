@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from thermohub.functions.clock import parse_device_clock
 from thermohub.functions.envelope import body_text, device_id
-from thermohub.functions.payload import parse_fields
+from thermohub.functions.payload import with_payload
 
 CHART_POINTS = 10
 
@@ -22,10 +22,8 @@ def series_points(envelopes: DataFrame) -> DataFrame:
     """Messages with a device clock string, as chart points; repeats kept."""
     p = F.col("p")
     return (
-        envelopes.select(
-            "partition", "offset", "enqueued_time", device_id().alias("device_id"),
-            parse_fields(body_text(), _POINT_FIELDS).alias("p"),
-        )
+        with_payload(envelopes, body_text(), _POINT_FIELDS)
+        .select("partition", "offset", "enqueued_time", device_id().alias("device_id"), "p")
         .where(p.getField("timestamp").isNotNull())
         .select(
             "partition", "offset", "enqueued_time", "device_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermohub.functions.envelope import body_text, device_id, hour_start, utc_date, utc_hour
-from thermohub.functions.payload import is_reading, parse_fields, reading_fields
+from thermohub.functions.payload import is_reading, reading_fields, with_payload
 from thermohub.functions.scoring import (
     FEATURE_NAMES,
     TELEMETRY_FEATURES,
@@ -293,9 +293,8 @@ def anomaly_rate_by_device_hour(spark: SparkSession, data_dir: str, name: str =
 def edge_prediction_agreement(spark: SparkSession, data_dir: str, name: str = clf.MODEL_NAME) -> DataFrame:
     """How often each gateway's on-device prediction agrees with the newest registered model."""
     model = clf.resolve_model(_registry(spark, data_dir), name)
-    p = parse_fields(body_text(), reading_fields({"prediction": "int"}))
-    rows = tables.hub_messages(spark, data_dir).select(
-        "partition", "offset", device_id().alias("device_id"), p.alias("p")
+    rows = with_payload(tables.hub_messages(spark, data_dir), body_text(), reading_fields({"prediction": "int"})).select(
+        "partition", "offset", device_id().alias("device_id"), "p"
     ).where(is_reading(F.col("p")) & F.col("p.prediction").isin(0, 1))
     cloud = prediction(model.margin({"ambient_temperature": "p.temperature", "ambient_humidity": "p.humidity"}))
     scored = distinct_positions(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thermohub.functions.clock import utc_wall_clock
 from thermohub.functions.envelope import MICROS_PER_SECOND, body_text, device_id, seconds_between
-from thermohub.functions.payload import is_reading, parse_fields, reading_fields
+from thermohub.functions.payload import is_reading, reading_fields, with_payload
 from thermohub.functions.scoring import confidence, prediction
 from thermohub.operators import encode
 from thermohub.operators import model as clf
@@ -45,9 +45,8 @@ def score_and_monitor_flow(
     samples, routes = tables.sensor_samples(spark, data_dir), tables.message_routes(spark, data_dir)
     sent = encode.as_envelopes(encode.reading_replay_encode(samples)).where("source is not null")
     to_scorer = route_messages(sent, routes.where(F.col("destination").contains(TELEMETRY_INPUT)))
-    p = parse_fields(body_text(), reading_fields())
-    parsed = to_scorer.select(
-        F.col("offset").alias("sample_id"), "created_time", device_id().alias("device_id"), p.alias("p")
+    parsed = with_payload(to_scorer, body_text(), reading_fields()).select(
+        F.col("offset").alias("sample_id"), "created_time", device_id().alias("device_id"), "p"
     ).where(is_reading(F.col("p")))
     margin = model.margin({"ambient_temperature": "p.temperature", "ambient_humidity": "p.humidity"})
     scored = parsed.select(

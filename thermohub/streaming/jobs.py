@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermohub.functions.envelope import body_text, device_id, hour_start, message_id, seconds_between, utc_date, utc_hour
-from thermohub.functions.payload import is_reading, parse_fields, reading_fields, reject_reason
+from thermohub.functions.payload import is_reading, reading_fields, reject_reason, with_payload
 from thermohub.functions.scoring import LinearModel, confidence, prediction
 from thermohub.operators.messages import OFFLINE_LIMIT_SECONDS, TELEMETRY_INPUT, input_filter
 from thermohub.operators.readings import ALERT_THRESHOLD, curated_telemetry, readings, scored_telemetry
@@ -189,11 +189,10 @@ def anomaly_feed(
     **trigger,
 ) -> StreamingQuery:
     """Confident anomaly verdicts from the gateways, each position once, appended to a folder."""
-    p = parse_fields(
-        body_text(), {"prediction": "int", "probability": "double", "temperature": "double", "humidity": "double", "timestamp": "string"}
-    )
-    rows = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger).select(
-        "partition", "offset", "enqueued_time", device_id().alias("device_id"), p.alias("p")
+    fields = {"prediction": "int", "probability": "double", "temperature": "double", "humidity": "double", "timestamp": "string"}
+    stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    rows = with_payload(stream, body_text(), fields).select(
+        "partition", "offset", "enqueued_time", device_id().alias("device_id"), "p"
     ).where(
         (F.col("p.prediction") == 1)
         & (F.col("p.probability") >= F.lit(float(min_probability)))
@@ -253,10 +252,9 @@ def score_stream(
         "received", F.count(F.lit(1)).alias("n_received")
     )
     text = body_text()
-    p = parse_fields(text, reading_fields({"timestamp": "string"}), lenient=("timestamp",))
-    parsed = env.select(
-        "partition", "offset", "enqueued_time", device_id().alias("device_id"), p.alias("p"),
-        reject_reason(text, p).alias("reason"),
+    parsed = with_payload(env, text, reading_fields({"timestamp": "string"}), lenient=("timestamp",)).select(
+        "partition", "offset", "enqueued_time", device_id().alias("device_id"), "p",
+        reject_reason(text, F.col("p")).alias("reason"),
     )
     scored_in = parsed.where(is_reading(F.col("p")) & F.col("reason").isNull())
     cols = {"ambient_temperature": "p.temperature", "ambient_humidity": "p.humidity"}
@@ -299,9 +297,10 @@ def telemetry_service(
     stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     archive = sinks.avro_archive(stream, archive_path, f"{checkpoint}/archive", **trigger)
     text = body_text()
-    p = parse_fields(text, reading_fields())
     expired = F.coalesce(seconds_between("enqueued_time", "created_time") > ttl_seconds, F.lit(False))
-    parsed = stream.select("*", expired.alias("expired"), p.alias("p"), reject_reason(text, p).alias("reason"))
+    parsed = with_payload(stream, text, reading_fields()).select(
+        "*", expired.alias("expired"), reject_reason(text, F.col("p")).alias("reason")
+    )
     outcome = F.when(F.col("expired"), "expired").when(F.col("reason").isNotNull(), "rejected").otherwise("stored")
     sorted_out = parsed.select(
         *stream.columns,
