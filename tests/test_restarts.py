@@ -35,7 +35,7 @@ def test_a_backfill_and_the_ingest_share_a_table(spark, tmp_path):
     for _ in range(2):
         rebuilt = streams.curated_partition_backfill(spark, str(shorter), "2026-03-05", "2026-03-05", f"{work}/curated")
         assert ids(rebuilt) == [2]
-    assert ids(streams.curated_table(spark, f"{work}/curated")) == [1, 2, 4]
+    assert ids(spark.read.parquet(f"{work}/curated")) == [1, 2, 4]
 
     land(spark, tmp_path, [reading(5, 5, 3), reading(6, 7)])
     assert ids(streams.hub_to_curated_ingest(spark, str(tmp_path), work_dir=work)) == [1, 2, 4, 5, 6]

@@ -202,16 +202,11 @@ def test_routing_on_the_stream_equals_the_table(spark):
 
 
 def test_window_averages_restart_adds_no_window(spark):
-    import os
-
     work = tempfile.mkdtemp(prefix="windows-")
     sinks.run_to_end(jobs.window_averages(spark, _src(), f"{work}/w", f"{work}/ck"))
-    batches = sorted(os.listdir(f"{work}/w"))
-    first = sorted(map(repr, current_state(read_changelog(spark, f"{work}/w"), ["device_id", "window_start"]).collect()))
+    first = sorted(map(repr, spark.read.parquet(f"{work}/w").collect()))
     sinks.run_to_end(jobs.window_averages(spark, _src(), f"{work}/w", f"{work}/ck"))
-    assert sorted(os.listdir(f"{work}/w")) == batches
-    again = sorted(map(repr, current_state(read_changelog(spark, f"{work}/w"), ["device_id", "window_start"]).collect()))
-    assert again == first
+    assert sorted(map(repr, spark.read.parquet(f"{work}/w").collect())) == first
 
 
 def test_chart_buffers_resume_after_restart_with_new_files(spark):

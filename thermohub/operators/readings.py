@@ -19,6 +19,12 @@ from thermohub.operators.segments import segmented
 ALERT_THRESHOLD = 30.0
 CURATED_FIELDS = {"messageId": "int", "temperature": "double", "humidity": "double"}
 
+# Columns of the older ingest, which kept no message ids, and what they are called now.
+OLDER_COLUMNS = {
+    "Date_Enqueued": "date_enqueued", "Hour_Enqueued": "hour_enqueued", "Enqueued_Time": "enqueued_time",
+    "Device_ID": "device_id", "Temperature": "temperature", "Humidity": "humidity",
+}
+
 
 def readings(envelopes: DataFrame, dedup: bool = True, keep_without_device: bool = False) -> DataFrame:
     """Usable readings with their arrival position and device.
@@ -158,10 +164,13 @@ def alert_episodes(envelopes: DataFrame, threshold: float = ALERT_THRESHOLD) ->
     )
 
 
-def curated_telemetry(envelopes: DataFrame) -> DataFrame:
-    """The curated telemetry row of every message, repeats kept, none dropped."""
+def curated_telemetry(envelopes: DataFrame, with_message_id: bool = True) -> DataFrame:
+    """The curated telemetry row of every message, repeats kept, none dropped.
+
+    Without message ids the rows have the layout of the older ingest, ``OLDER_COLUMNS``.
+    """
     p = F.col("p")
-    return with_payload(envelopes, body_text(), CURATED_FIELDS).select(
+    rows = with_payload(envelopes, body_text(), CURATED_FIELDS).select(
         p.getField("messageId").alias("message_id"),
         utc_date("enqueued_time").alias("date_enqueued"),
         utc_hour("enqueued_time").alias("hour_enqueued"),
@@ -170,6 +179,7 @@ def curated_telemetry(envelopes: DataFrame) -> DataFrame:
         p.getField("temperature").alias("temperature"),
         p.getField("humidity").alias("humidity"),
     )
+    return rows if with_message_id else rows.select(*[F.col(new).alias(old) for old, new in OLDER_COLUMNS.items()])
 
 
 # The curated projection as SQL over a view of decoded envelopes: arrival date and hour added.

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from thermohub.functions.envelope import device_id, message_id, utc_date
 from thermohub.operators import model as clf
 from thermohub.operators.messages import OFFLINE_LIMIT_SECONDS
-from thermohub.operators.readings import curated_telemetry
-from thermohub.sources import rebuilds, sinks, tables
+from thermohub.operators.readings import OLDER_COLUMNS, curated_telemetry
+from thermohub.sources import partitions, sinks, tables
 from thermohub.sources.workspace import run_folder
 from thermohub.streaming import jobs, silences
 from thermohub.streaming.changelog import current_snapshots, current_state, read_changelog
 
 
+CURATED = (
+    "message_id int, date_enqueued date, hour_enqueued int, enqueued_time timestamp, device_id string, temperature double, humidity double"
+)
+
+
 def _source(data_dir: str) -> str:
     return tables.table_path(data_dir, "hub_messages")
 
@@ -43,10 +48,8 @@ def hub_to_curated_ingest(
 
 
 def curated_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The curated rows: what the ingest wrote, with rebuilt dates in place of what they replace."""
-    return rebuilds.read(spark, path, fmt).select(
-        "message_id", "date_enqueued", F.col("hour_enqueued").cast("int"), "enqueued_time", "device_id", "temperature", "humidity"
-    )
+    """The curated rows of a stored table, without the name of the batch that they came with."""
+    return spark.read.schema(CURATED).format(fmt).load(path)
 
 
 def curated_partition_backfill(
@@ -58,10 +61,10 @@ def curated_partition_backfill(
 ) -> DataFrame:
     """Rebuild the curated table's rows for arrival dates in [from_date, to_date] from the log.
 
-    All other dates stay as they are, and a rerun gives the same table. The ingest may go on writing
-    to the table; it should have caught up with the log when the rebuild starts. Without a table
-    path, the log is first ingested into a new table. Without dates, the log's first and last
-    arrival dates are used.
+    All other dates stay as they are, and a rerun gives the same table. The ingest must be stopped
+    meanwhile and should have caught up with the log; it goes on from its checkpoint afterwards.
+    Without a table path, the log is first ingested into a new table. Without dates, the log's first
+    and last arrival dates are used.
     """
     hub = tables.hub_messages(spark, data_dir)
     if table_path is None:
@@ -75,9 +78,48 @@ def curated_partition_backfill(
     start = F.lit(f"{from_date}T00:00:00Z").cast("timestamp")
     end = F.lit(f"{to_date}T00:00:00Z").cast("timestamp") + F.expr("INTERVAL 1 DAY")
     in_range = hub.where((F.col("enqueued_time") >= start) & (F.col("enqueued_time") < end))
-    rebuilds.write(curated_telemetry(in_range), table_path, from_date, to_date)
-    rebuilt = curated_table(spark, table_path)
-    return rebuilt.where(F.col("date_enqueued").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+    dates = F.col("date_enqueued").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))
+    partitions.finish_interrupted(spark, table_path)
+    rows = curated_telemetry(in_range).withColumn(partitions.BATCH, F.lit(None).cast("string"))
+    scope = curated_table(spark, table_path).where(dates)
+    partitions.replace(rows, table_path, sinks.CURATED_PARTITIONS, scope)
+    return curated_table(spark, table_path).where(dates)
+
+
+def curated_table_compaction(
+    spark: SparkSession, table_path: str, target_bytes: int = partitions.TARGET_BYTES
+) -> DataFrame:
+    """Merge the small files that the ingest leaves in each hour of the curated table.
+
+    Returns the rows of every hour and its files before and after. Rows stay as they are. The ingest
+    must be stopped meanwhile; it goes on from its checkpoint afterwards.
+    """
+    return partitions.compact(spark, table_path, sinks.CURATED_PARTITIONS, target_bytes).select(
+        "date_enqueued", F.col("hour_enqueued").cast("int").alias("hour_enqueued"), "n_rows", "n_files_before", "n_files_after"
+    )
+
+
+def older_table_merge(spark: SparkSession, older_path: str, table_path: str) -> DataFrame:
+    """Add to the curated table what only the table of the older ingest holds.
+
+    These are the older rows from before the curated table's earliest message; they have no message
+    id. A second merge finds none. Returns the merged table.
+    """
+    partitions.finish_interrupted(spark, table_path)
+    older = spark.read.parquet(older_path).select(*[F.col(old).alias(new) for old, new in OLDER_COLUMNS.items()])
+    added = older.withColumn("message_id", F.lit(None).cast("int"))
+    current = None
+    if sinks.path_exists(spark, table_path):
+        current = spark.read.schema(f"{CURATED}, {partitions.BATCH} string").parquet(table_path)
+        first = current.agg(F.min("enqueued_time")).first()[0]
+        added = added if first is None else added.where(F.col("enqueued_time") < F.lit(first))
+    added = added.withColumn(partitions.BATCH, F.lit("older table"))
+    touched = added.select(*sinks.CURATED_PARTITIONS).distinct()
+    if not touched.isEmpty():
+        # the hour in which the curated table begins has rows of both
+        both = added if current is None else added.unionByName(current.join(touched, list(sinks.CURATED_PARTITIONS), "left_semi"))
+        partitions.replace(both, table_path, sinks.CURATED_PARTITIONS)
+    return curated_table(spark, table_path)
 
 
 def ingest_resume_after_stop(
@@ -104,9 +146,9 @@ def ingest_resume_after_stop(
         time.sleep(poll_seconds)
     first.stop()
     sinks.run_to_end(jobs.ingest_curated(spark, landing_dir, table, ckpt, max_files_per_trigger=1))
-    before = spark.read.parquet(table).count()
+    before = curated_table(spark, table).count()
     last = sinks.run_to_end(jobs.ingest_curated(spark, landing_dir, table, ckpt, max_files_per_trigger=1))
-    after = spark.read.parquet(table).count()
+    after = curated_table(spark, table).count()
     if after != before:
         raise RuntimeError(f"a restart with no new input wrote {after - before} rows")
     del last
@@ -183,7 +225,7 @@ def stream_window_averages(
     """Final tumbling-window averages per device."""
     work = work_dir or run_folder(spark, "window-averages")
     sinks.run_to_end(jobs.window_averages(spark, _source(data_dir), f"{work}/windows", f"{work}/_checkpoint", window))
-    return current_state(_changelog(spark, f"{work}/windows"), ["device_id", "window_start"]).select(
+    return spark.read.parquet(f"{work}/windows").select(
         "device_id", "window_start", "window_end", "n_readings", "avg_temperature", "avg_humidity"
     )
 

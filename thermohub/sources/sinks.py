@@ -32,7 +32,8 @@ def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def triggered(writer, available_now: bool, processing_time: str | None):
+    """Set how a stream's writer runs: over what there is, at intervals, or without pause."""
     if processing_time:
         return writer.trigger(processingTime=processing_time)
     if available_now:
@@ -65,7 +66,7 @@ def partitioned_append(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    writer = _trigger(writer, available_now, processing_time)
+    writer = triggered(writer, available_now, processing_time)
     if table_name:
         return writer.option("path", path).toTable(table_name)
     return writer.start(path)
@@ -88,7 +89,7 @@ def table_append(
 ) -> StreamingQuery:
     """Append a stream to a plain parquet table."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start(path)
+    return triggered(writer, available_now, processing_time).start(path)
 
 
 def split_table(df: DataFrame, flag: str, path: str) -> DataFrame:
@@ -107,7 +108,7 @@ def avro_archive(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, processing_time).start(path)
+    return triggered(writer, available_now, processing_time).start(path)
 
 
 def read_avro_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +140,7 @@ def message_files(
         .option("checkpointLocation", checkpoint)
         .partitionBy("output")
     )
-    return _trigger(writer, available_now, processing_time).start(path)
+    return triggered(writer, available_now, processing_time).start(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -163,6 +164,12 @@ def file_kind(spark: SparkSession, path: str) -> str | None:
     return "file" if fs.getFileStatus(hpath).isFile() else "dir"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def stage_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a stored table with ``df`` (the previous copy is overwritten)."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -24,12 +24,15 @@ from thermohub.functions.scoring import LinearModel, confidence, prediction
 from thermohub.operators.messages import OFFLINE_LIMIT_SECONDS, TELEMETRY_INPUT, input_filter
 from thermohub.operators.readings import ALERT_THRESHOLD, curated_telemetry, readings, scored_telemetry
 from thermohub.operators.series import series_points
-from thermohub.sources import sinks
+from thermohub.sources import partitions, sinks
 from thermohub.sources.hub import first_seen_end, from_position, hub_stream, raw_tail
 from thermohub.streaming.changelog import changelog_sink
 from thermohub.streaming.monitor import CHART_POINTS, partial_top_points, rolling_buffers
 
 
+OLDER_PARTITIONS = ("Date_Enqueued", "Hour_Enqueued")
+
+
 def dedup_positions(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop rows whose (partition, offset) was seen before in the stream."""
     if horizon:
@@ -47,17 +50,20 @@ def ingest_curated(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    with_message_id: bool = True,
 ) -> StreamingQuery:
     """Message log to the curated telemetry table, partitioned by arrival date and hour.
 
-    With ``debug_view`` the rows go to an in-memory view of that name instead.
+    With ``debug_view`` the rows go to an in-memory view of that name instead. Without message ids
+    the table has the columns of the older ingest.
     """
     stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     if debug_view:
         return sinks.memory_view(curated_telemetry(stream), debug_view, checkpoint)
-    return sinks.partitioned_append(
-        curated_telemetry(stream), table_path, checkpoint, fmt=fmt, available_now=available_now,
-        processing_time=processing_time,
+    by = sinks.CURATED_PARTITIONS if with_message_id else OLDER_PARTITIONS
+    return partitions.append_stream(
+        curated_telemetry(stream, with_message_id), table_path, checkpoint, by, fmt,
+        available_now=available_now, processing_time=processing_time,
     )
 
 
@@ -162,7 +168,10 @@ def window_averages(
     max_files_per_trigger: int | None = None,
     **trigger,
 ) -> StreamingQuery:
-    """Tumbling-window (epoch-aligned) averages per device; late readings update their window."""
+    """Tumbling-window (epoch-aligned) averages per device, in a table with one row per window.
+
+    Late readings replace the row of their window. The table is partitioned by the window's date.
+    """
     stream = hub_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     r = dedup_positions(readings(stream, dedup=False), dedup_horizon)
     win = F.window("enqueued_time", window)
@@ -173,9 +182,9 @@ def window_averages(
     )
     out = agg.select(
         "device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "n_readings", "avg_temperature", "avg_humidity",
+        "n_readings", "avg_temperature", "avg_humidity", utc_date("w.start").alias("window_date"),
     )
-    return changelog_sink(out, out_path, checkpoint, **trigger)
+    return partitions.upsert_stream(out, out_path, checkpoint, ["device_id", "window_start"], ["window_date"], **trigger)
 
 
 def anomaly_feed(
