@@ -1,12 +1,15 @@
 """From raw documents to tokens for training a language model.
 
 Each stage takes what the stage before it kept and returns a table of its own; all but the last
-return the columns of the documents. A stage's result is written before the next one starts, so a
+return the columns of the documents. Stages take stored tables, in which rows may repeat and columns
+may be null or have any further names; an empty table stays empty. A stage's result is written before the next one starts, so a
 lost executor or a stopped driver repeats one stage at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,34 +22,48 @@ from thermohub.llm.storage import stored, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. A null text is judged as an empty one."""
     model = fit_quality(docs, table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where(F.col("quality_score") >= THRESHOLD).select(*docs.columns)
+    score = unused_name(docs, "quality_score")
+    return score_quality(docs, model, score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    while name in docs.columns:
+        name += "_"
+    return name
+
 
+def keep_one(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Of each group of documents, keep the row with the smallest id.
 
-def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Drop the documents that another one of their group stands for. Those without an id stay."""
-    dropped = groups.where("not kept").select("doc_id").where("doc_id is not null")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    Ids may be missing or repeat, so rows are told apart by their place in the stored table as well.
+    """
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_metadata.file_name", "_metadata.row_index")
+    row = unused_name(docs, "row")
+    placed = docs.select("*", place.alias(row))
+    groups = find_groups(placed.select(F.col(row).alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id").alias(row))
+    return placed.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest id."""
-    return keep_one(docs, exact_copies(docs))
+    """Of documents with equal texts, keep one. Null and empty texts are equal."""
+    return keep_one(docs, exact_copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of nearly equal documents, keep the one with the smallest id."""
-    return keep_one(docs, near_copies(docs))
+    """Of each group of nearly equal documents, keep one. Texts without words are like no other."""
+    return keep_one(docs, near_copies)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share."""
+    """Repeat or leave out documents until every source has its share. Those without words are left out."""
     return mix_sources(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
+    """Add the token ids of every text as ``token_ids``; a null text has none."""
     return encode(docs, rank_file())
 
 

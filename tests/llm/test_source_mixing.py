@@ -32,17 +32,18 @@ def test_each_source_comes_near_its_target(spark, block_words):
     assert len(rows) == 907
     taken = Counter()
     for r in rows:
-        taken[r.source] += r["size"] * len(r.shards)
+        taken[r.document.source] += r["size"] * len(r.shards)
         assert len(r.shards) <= 3
-    for source, target in {(r.source, r.target) for r in rows}:
+    for source, target in {(r.document.source, r.target) for r in rows}:
         assert abs(taken[source] - target) <= 0.02 * target + 5
-    assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
+    assert sum({r.document.source: r.target for r in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
 
 
 def test_reruns_agree_and_keep_the_columns(spark):
     docs = corpus(spark)
     first, second = mix_sources(docs), mix_sources(docs.repartition(3))
     assert first.columns == docs.columns
+    assert {r["size"] for r in first.select("size").distinct().collect()} == {1}  # the caller's own column
     assert Counter(r.doc_id for r in first.collect()) == Counter(r.doc_id for r in second.collect())
 
 

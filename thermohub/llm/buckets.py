@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermohub.llm.storage import stored
+from thermohub.llm.storage import release_memory, stored
 
 #: Rows of a bucket's part, and rows that a task takes at once.
 PART_ROWS = 1024
@@ -77,6 +77,7 @@ def compare_cells(
                 left, right = first_meetings(rows, *compare(rows))
                 if len(left):
                     found.append(summed(rows["id"].to_numpy(), rows["copies"].to_numpy(), left, right))
+        release_memory()
         ids, links, roots = np.concatenate(found, axis=1)
         return pa.table([ids, links, roots], schema=schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermohub.llm.storage import table
+from thermohub.llm.storage import release_memory, table
 
 #: The split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,6 +92,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
                     part = batch.slice(start, len(rows))
                     yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*batch.schema.names, ids])
                     start, rows, size = i + 1, [], 0
+            release_memory()
 
     return kept.mapInArrow(encode_batches, schema)
 
@@ -112,6 +113,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", out: str =
         for batch in batches:
             texts = pa.array([encoding.decode_bytes(row.tolist()) for row in _lists(batch.column(at))], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, out])
+            release_memory()
 
     return kept.mapInArrow(decode_batches, schema)
 

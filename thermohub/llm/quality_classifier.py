@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermohub.llm.storage import table
+from thermohub.llm.storage import release_memory, table
 
 #: Most rows of each kind, positive and unlabelled, that a model is fitted on.
 FIT_ROWS = 10_000
@@ -129,6 +129,7 @@ def score_quality(docs: DataFrame, model: QualityModel, score: str = "quality_sc
             rows = np.array([text_features(v.as_py()) for v in batch.column(at)], np.float32)
             scores = pa.array(model.score(rows.reshape(-1, FEATURES)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, score])
+            release_memory()
 
     return kept.mapInArrow(score_batches, T.StructType([*kept.schema.fields, T.StructField(score, T.DoubleType())]))
 

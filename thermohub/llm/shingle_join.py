@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermohub.llm.buckets import cells, compare_cells, components
-from thermohub.llm.storage import stored, table
+from thermohub.llm.storage import discard, release_memory, stored, table
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -29,7 +29,7 @@ RECALL = 0.9999
 DEPTH = 3
 SMALL = 1000
 #: Shingles that a task compares at once, on average.
-PACK_SHINGLES = 6_000_000
+PACK_SHINGLES = 2_000_000
 BLOCK = 4096
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -101,6 +101,7 @@ def shingle_sets(docs: DataFrame, runs: int, depth: int) -> DataFrame:
                 ],
                 names=["doc_id", "set_key", "shingles", "tokens"],
             )
+            release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, set_key binary, shingles array<int>, tokens array<long>"
@@ -171,6 +172,7 @@ def near_copies(
         "links",
     )
     groups = found.groupBy("id").agg(F.sum("links").alias("links")).join(components(found), "id", "left")
+    discard(members)
     linked = classes.join(groups, "id", "left").select(
         "set_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component")
     )
@@ -180,6 +182,7 @@ def near_copies(
         .select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "row").alias("component")),
         "placed",
     )
+    discard(rows, classes, found)
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component").select(
         "doc_id", "n_links", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")

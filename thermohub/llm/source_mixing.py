@@ -24,7 +24,10 @@ from thermohub.llm.storage import table
 WEIGHTS = (5, 2, 1)
 #: Most times that a document may be taken.
 MOST_COPIES = 3
+#: A block holds about so many words, or fewer if these are so many rows or bytes of text.
 BLOCK_WORDS = 250_000
+BLOCK_ROWS = 20_000
+BLOCK_BYTES = 16_000_000
 SHARD_BLOCKS = 16
 SEED = 7
 
@@ -87,24 +90,31 @@ def part_of_block(sizes: np.ndarray, wanted: float) -> np.ndarray:
     return taken
 
 
-def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Add to each document what the mix takes of it.
+def draw_mix(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int = BLOCK_WORDS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """What the mix takes of each document.
 
-    Takes doc_id, text and source. Adds size (words, as ASCII white space separates them),
-    source_size, target (words that the mix wants from the source) and shards (the output shard of
-    each copy taken; empty if the document is left out). Columns that already have these names are
-    replaced; all others are kept. Sources weigh by the order of their names, null last. A null text
-    has size 0. Rows that repeat count each. An empty table gives an empty result.
+    Takes doc_id, text and source. Returns document (a struct of the given columns, or of all), size
+    (words, as ASCII white space separates them), source_size, target (words that the mix wants from
+    the source) and shards (the output shard of each copy taken; empty if the document is left out).
+    Sources weigh by the order of their names, null last. A null text has size 0. Rows that repeat
+    count each. An empty table gives an empty result.
 
     The driver holds one row per source, as it does the weights: a corpus has a bounded list of them.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = docs.withColumn("size", words)
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    sized = docs.select(
+        F.struct(*(columns or docs.columns)).alias("document"), F.col("source").alias("origin"), words.alias("size"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"), F.xxhash64("doc_id", "text", F.lit(SEED)).alias("order"),
+    )
+    totals = sized.groupBy(F.col("origin").alias("source")).agg(
+        F.sum("size").alias("size"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows")
+    ).collect()
     totals.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
     sizes = [row["size"] for row in totals]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
-    blocks = [max(1, round(size / block_words)) for size in sizes]
+    blocks = [max(1, round(max(r["size"] / block_words, r["rows"] / BLOCK_ROWS, r["bytes"] / BLOCK_BYTES))) for r in totals]
     rates = [target / size if size else 0.0 for target, size in zip(targets, sizes, strict=True)]
     quotas = [count * math.ceil(rate) for count, rate in zip(blocks, rates, strict=True)]
     tree = SplittingTree(quotas, max(1, sum(quotas) // SHARD_BLOCKS))
@@ -113,13 +123,8 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
         [(row["source"], i, blocks[i], sizes[i], targets[i]) for i, row in enumerate(totals)],
         "name string, source_no int, blocks long, source_size long, target double",
     )
-    added = ["size", "source_size", "target", "shards"]
-    kept = [c for c in docs.columns if c not in added]
-    inner = F.struct(*kept).alias("document")
-    dealt = sized.select(inner, "size", F.xxhash64("doc_id", "text", F.lit(SEED)).alias("order")).join(
-        plan, F.col("document.source").eqNullSafe(F.col("name"))
-    )
-    dealt = dealt.withColumn("block", F.pmod("order", "blocks")).drop("name", "blocks")
+    dealt = sized.join(F.broadcast(plan), F.col("origin").eqNullSafe(F.col("name")))
+    dealt = dealt.withColumn("block", F.pmod("order", "blocks")).drop("name", "blocks", "origin", "bytes")
 
     def take(key: tuple, block: pa.Table) -> pa.Table:
         source, number = key[0].as_py(), key[1].as_py()
@@ -135,19 +140,22 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
 
     fields = [dealt.schema[c] for c in ("document", "size", "source_size", "target")]
     schema = T.StructType([*fields, T.StructField("shards", T.ArrayType(T.IntegerType()))])
-    drawn = dealt.groupBy("source_no", "block").applyInArrow(take, schema)
-    return drawn.select("document.*", *added)
+    return dealt.groupBy("source_no", "block").applyInArrow(take, schema)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
-    """The mixed corpus: the columns of ``docs``, one row per copy taken, each shard shuffled."""
-    copies = draw_mix(docs, weights).select(*docs.columns, F.posexplode("shards").alias("mix_copy", "mix_shard"))
-    order = F.xxhash64("doc_id", "mix_copy", F.lit(SEED))
-    return copies.repartition("mix_shard").sortWithinPartitions("mix_shard", order).select(*docs.columns)
+    """The mixed corpus: the columns of ``docs``, one row per copy taken, each shard shuffled.
+
+    Takes doc_id, text and source. Nulls and repeated rows count as in ``draw_mix``; documents without
+    words are left out. An empty table gives an empty result.
+    """
+    copies = draw_mix(docs, weights).select("document", F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64("document.doc_id", "copy", F.lit(SEED))
+    return copies.repartition("shard").sortWithinPartitions("shard", order).select("document.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
-    drawn = draw_mix(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    drawn = draw_mix(table(spark, data_dir, "documents"), columns=["doc_id"])
     taken = (F.col("size") * F.size("shards")).alias("taken")
-    return drawn.select("doc_id", "size", "source_size", "target", taken, "shards")
+    return drawn.select("document.doc_id", "size", "source_size", "target", taken, "shards")

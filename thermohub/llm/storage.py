@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import weakref
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from thermohub.sources.workspace import run_folder
@@ -37,3 +39,11 @@ def discard(*tables: DataFrame) -> None:
             context = df.sparkSession.sparkContext
             path = context._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def release_memory() -> None:
+    """Give back what a Python function of a task no longer needs, since its worker lives on for other jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
