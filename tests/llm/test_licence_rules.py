@@ -70,3 +70,30 @@ def test_odd_rows_have_no_licence(spark):
 
 def test_talk_about_licences_is_not_a_licence(spark):
     assert scanned(spark, ["We lost the license. A copyright question came up."]) == [[]]
+
+
+def test_rights_reserved_beside_another_licence_are_not_proprietary(spark):
+    bsd = """Copyright (c) 2020, A. Writer. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    assert scanned(spark, [bsd, "All rights reserved."]) == [["BSD-2-Clause"], ["Proprietary"]]
+
+
+def test_further_notices(spark):
+    lesser = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    affero = GPL.replace("General", "Affero General").format(":", ",", 3)
+    texts = [
+        lesser, affero, "// SPDX-License-Identifier: MIT\nint main;", "SPDX-License-Identifier: GPL-2.0-only",
+        "Some text.\nThis work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Creative Commons Attribution 4.0 International License", "This is free and unencumbered software released into the public domain.",
+    ]
+    assert scanned(spark, texts) == [
+        ["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], ["MIT"], ["GPL-2.0-only"], ["CC-BY-SA-4.0"], ["CC-BY-4.0"], ["Unlicense"],
+    ]

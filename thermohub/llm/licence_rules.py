@@ -7,6 +7,8 @@ Everything is a projection of the row: no shuffle and no Python on the executors
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,34 @@ SENTENCES = {
     "cc-by-nc-nd": "licensed under cc by nc nd 4 0",
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
     "reserved": "all rights reserved",
+    "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "lgpl21-later": "either version 2 1 of the license or at your option any later version",
+    "lgpl3-terms-later": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl3-terms-later": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+}
+
+#: Creative Commons licences, by what follows "Creative Commons" in their names.
+CREATIVE_COMMONS = {
+    "CC-BY-4.0": "attribution",
+    "CC-BY-SA-4.0": "attribution sharealike",
+    "CC-BY-NC-4.0": "attribution noncommercial",
+    "CC-BY-ND-4.0": "attribution noderivatives",
+    "CC-BY-NC-SA-4.0": "attribution noncommercial sharealike",
+    "CC-BY-NC-ND-4.0": "attribution noncommercial noderivatives",
 }
+CREATIVE_COMMONS_LEADS = ["", "licensed under a ", "licensed under the ", "this work is licensed under a ", "this work is licensed under the "]
+#: Licences that an SPDX line may name.
+SPDX = [
+    "Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only",
+    "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only",
+    "AGPL-3.0-or-later", "CC0-1.0", "Unlicense", *CREATIVE_COMMONS,
+]
+for _name, _words in CREATIVE_COMMONS.items():
+    for _number, _lead in enumerate(CREATIVE_COMMONS_LEADS):
+        SENTENCES[f"{_name}-{_number}"] = f"{_lead}creative commons {_words} 4 0 international license"
+for _name in SPDX:
+    SENTENCES[f"spdx-{_name}"] = "spdx license identifier " + re.sub(r"[^a-z0-9]+", " ", _name.lower())
 
 #: Licences and the sentences that make them up, in order. Earlier rules take their sentences first.
 RULES = [
@@ -75,13 +104,21 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd"]),
     ("CC0-1.0", ["cc0"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "lgpl21-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-terms-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-terms-later"]),
+    ("Unlicense", ["unlicense"]),
+    *[(name, [f"{name}-{number}"]) for name in CREATIVE_COMMONS for number in range(len(CREATIVE_COMMONS_LEADS))],
+    *[(name, [f"spdx-{name}"]) for name in SPDX],
     ("Proprietary", ["reserved"]),
 ]
+#: Stands in many open licences too, so it counts only where no other licence is found.
+LAST_RESORT = "Proprietary"
 
 #: Each known sentence holds one of these words, so other texts need no sentence work.
-CUES = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribut|copyright|warranty|reserved"
-#: The full stop of "v. 2.0" ends no sentence.
-SENTENCE_END = r"(?<=[.!?:;])(?<!\b[vV]\.)[\"')\]]*\s+|\n\s*\n"
+CUES = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribut|copyright|warranty|reserved|unencumbered"
+#: The full stop of "v. 2.0" ends no sentence, and neither does the colon of an SPDX line.
+SENTENCE_END = r"(?<=[.!?:;])(?<!\b[vV]\.)(?<!-Identifier:)[\"')\]]*\s+|\n\s*\n"
 
 
 def normalised_sentence(sentence: Column) -> Column:
@@ -129,7 +166,8 @@ def matched_rules(ids: Column) -> Column:
             F.when(held, F.array_union(state["found"], F.array(rule["licence"]))).otherwise(state["found"]).alias("found"),
         )
 
-    return F.aggregate(rules, start, take, lambda state: state["found"])
+    others = lambda found: F.when(F.size(found) > 1, F.array_remove(found, LAST_RESORT)).otherwise(found)
+    return F.aggregate(rules, start, take, lambda state: others(state["found"]))
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
