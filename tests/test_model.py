@@ -37,7 +37,7 @@ def _newton(rows, c=1.0, steps=50):
 def test_fit_matches_newton(spark):
     rows = _rows()
     df = spark.createDataFrame(rows + [(999, None, 30.0, 1), (1000, 20.0, 30.0, None)], SCHEMA)
-    model, _fitted, counts = clf.logistic_fit(df)
+    model, _fitted, counts = clf.fit_classifier(df)
     want = _newton(rows)
     got = np.array([*model.coefficients, model.intercept])
     assert np.allclose(got, want, rtol=1e-4, atol=1e-6), (got, want)
@@ -47,7 +47,7 @@ def test_fit_matches_newton(spark):
 def test_fit_rejects_one_class(spark):
     df = spark.createDataFrame([(i, 20.0 + i, 30.0, 0) for i in range(10)], SCHEMA)
     with pytest.raises(ValueError):
-        clf.logistic_fit(df)
+        clf.fit_classifier(df)
 
 
 def test_split_is_exact_stable_and_partition_free(spark):

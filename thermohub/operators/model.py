@@ -8,10 +8,10 @@ confusion table (at most classes x classes rows) before any report is built.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -200,27 +200,42 @@ def logistic_pipeline(n_rows: int, c: float = 1.0, features: Sequence[str] = FEA
     return Pipeline(stages=[assembler, lr])
 
 
-def logistic_fit(
+def svm_pipeline(
+    n_rows: int, c: float = 1.0, features: Sequence[str] = FEATURE_NAMES, label: str = LABEL
+) -> Pipeline:
+    """A linear support vector machine on assembled features, with the same penalty as the logistic fit."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+    return Pipeline(stages=[assembler, LinearSVC(featuresCol="features", labelCol=label, regParam=1.0 / (c * n_rows), maxIter=200)])
+
+
+#: Estimators by name. Each makes a pipeline whose last stage, once fitted, has weights and an intercept.
+ESTIMATORS: dict[str, Callable[..., Pipeline]] = {"logistic": logistic_pipeline, "linear_svm": svm_pipeline}
+
+
+def fit_classifier(
     train: DataFrame,
     c: float = 1.0,
     features: Sequence[str] = FEATURE_NAMES,
     label: str = LABEL,
     name: str = MODEL_NAME,
+    pipeline: Callable[..., Pipeline] = logistic_pipeline,
 ) -> tuple[LinearModel, PipelineModel, dict[int, int]]:
-    """Fit the classifier; an error when the rows hold fewer than two classes."""
+    """Fit a linear classifier; an error when the rows hold fewer than two classes.
+
+    ``pipeline`` takes the number of rows, c, the features and the label, as ``logistic_pipeline`` does.
+    """
     rows = fit_rows(train, features, label).select(*features, F.col(label).cast("double").alias(label))
     counts = class_counts(rows, label)
     if len([v for v in counts.values() if v > 0]) < 2:
         raise ValueError(f"training rows hold a single class: {sorted(counts)}")
-    n = sum(counts.values())
-    fitted = logistic_pipeline(n, c, features, label).fit(rows)
-    lr = fitted.stages[-1]
+    fitted = pipeline(sum(counts.values()), c, features, label).fit(rows)
+    last = fitted.stages[-1]
     model = LinearModel(
         name=name,
         version=0,
         features=tuple(features),
-        coefficients=tuple(float(x) for x in lr.coefficients.toArray()),
-        intercept=float(lr.intercept),
+        coefficients=tuple(float(x) for x in last.coefficients.toArray()),
+        intercept=float(last.intercept),
         tags=dict(MODEL_TAGS),
     )
     return model, fitted, {int(k): v for k, v in counts.items()}

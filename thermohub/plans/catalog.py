@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "anomaly_rate_by_device_hour": classifier.anomaly_rate_by_device_hour,
     "edge_prediction_agreement": classifier.edge_prediction_agreement,
     "anomaly_model_training": classifier.anomaly_model_training,
+    "continuous_training": classifier.continuous_training,
     "train_test_split": classifier.train_test_split,
     "logistic_fit": classifier.logistic_fit,
     "anomaly_predict": classifier.anomaly_predict,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +143,7 @@ def train_test_split(spark: SparkSession, data_dir: str, test_size: float = 0.25
 
 def logistic_fit(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Weights of the L2 logistic regression fitted on all usable labelled rows."""
-    model, _fitted, counts = clf.logistic_fit(tables.anomaly_training(spark, data_dir), c)
+    model, _fitted, counts = clf.fit_classifier(tables.anomaly_training(spark, data_dir), c)
     row = (model.coefficients[0], model.coefficients[1], model.intercept, sum(counts.values()), counts.get(1, 0))
     return spark.createDataFrame(
         [row], "coef_temperature double, coef_humidity double, intercept double, n_rows bigint, n_positive bigint"
@@ -181,7 +183,7 @@ def model_publish(
     work_dir = work_dir or run_folder(spark, "publish")
     fitted = None
     if coefficients is None or intercept is None:
-        fitted_model, fitted, _counts = clf.logistic_fit(tables.anomaly_training(spark, data_dir), features=features)
+        fitted_model, fitted, _counts = clf.fit_classifier(tables.anomaly_training(spark, data_dir), features=features)
         coefficients, intercept = fitted_model.coefficients, fitted_model.intercept
     registry = Registry.seeded(spark, f"{work_dir}/registry", _registry(spark, data_dir))
     version = clf.next_version(registry.read(), name)
@@ -228,7 +230,7 @@ def anomaly_model_training(
     sinks.stage_table(clf.train_test_split(staged, "row_id", test_size, seed), f"{work_dir}/training_split")
     split = sinks.scan_table(spark, f"{work_dir}/training_split")
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    fitted_model, fitted, counts = clf.logistic_fit(train, c, name=name)
+    fitted_model, fitted, counts = clf.fit_classifier(train, c, name=name)
     # at most classes x classes rows
     conf_rows = clf.confusion(clf.predict(test, fitted_model, TRAINING_FEATURES)).collect()
     conf = spark.createDataFrame(conf_rows, "label int, prediction int, n bigint")
@@ -280,6 +282,71 @@ def score_with_latest_model(
     return sinks.scan_table(spark, out_path).select(*scored.columns)
 
 
+def continuous_training(
+    spark: SparkSession,
+    data_dir: str,
+    estimators: Mapping[str, Callable[..., Pipeline]] = clf.ESTIMATORS,
+    name: str = clf.MODEL_NAME,
+    run_id: str | None = None,
+    test_size: float = 0.25,
+    seed: int = 0,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Fit every estimator, compare them with the deployed model on one holdout, and publish the best if it is better.
+
+    Returns a row per candidate. Their reports go to the run metrics as ``<run id>/<candidate>``. A
+    run that is repeated under its run id publishes nothing twice. Where no candidate is better, the
+    registry stays as it is.
+    """
+    work_dir = work_dir or run_folder(spark, "continuous-training")
+    run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
+    description = f"trained in {run_id}"
+    training_set_stage(spark, data_dir, work_dir)
+    staged = sinks.scan_table(spark, f"{work_dir}/training_set", schema=tables.ANOMALY_TRAINING)
+    sinks.stage_table(clf.train_test_split(staged, "row_id", test_size, seed), f"{work_dir}/training_split")
+    split = sinks.scan_table(spark, f"{work_dir}/training_split")
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+
+    registry = Registry.seeded(spark, f"{work_dir}/registry", _registry(spark, data_dir))
+    others = registry.read().where(~F.coalesce(F.col("description") == F.lit(description), F.lit(False)))
+    earlier = registry.find(name, description).select("version").first()
+    n_train = train.count()
+    fits = {candidate: clf.fit_classifier(train, name=name, pipeline=make)[:2] for candidate, make in estimators.items()}
+    models = {candidate: model for candidate, (model, _) in fits.items()}
+    if not others.where(F.col("name") == F.lit(name)).isEmpty():
+        models["deployed"] = clf.resolve_model(others, name)
+
+    accuracy, n_test = {}, 0
+    for candidate, model in models.items():
+        # at most classes x classes rows
+        counts = clf.confusion(clf.predict(test, model, TRAINING_FEATURES)).collect()
+        conf = spark.createDataFrame(counts, "label int, prediction int, n bigint")
+        log_run_metrics(clf.evaluation_report(conf, f"{run_id}/{candidate}"), f"{work_dir}/run_metrics")
+        n_test = sum(row["n"] for row in counts)
+        accuracy[candidate] = sum(row["n"] for row in counts if row["label"] == row["prediction"]) / n_test
+
+    best = min(fits, key=lambda candidate: (-accuracy[candidate], candidate), default=None)
+    version = None
+    if best is not None and accuracy[best] > accuracy.get("deployed", -1.0):
+        version = earlier["version"] if earlier else clf.next_version(registry.read(), name)
+        path = f"{work_dir}/models/{name}/{version}"
+        model = replace(models[best], version=version, path=path)
+        save_model(spark, model, path, fits[best][1])
+        if not earlier:
+            registry.publish(model, description)
+    rows = [
+        (
+            candidate, 0 if candidate == "deployed" else n_train, n_test, accuracy[candidate],
+            version is not None and candidate == best,
+            model.version if candidate == "deployed" else version if candidate == best else None,
+        )
+        for candidate, model in models.items()
+    ]
+    return spark.createDataFrame(
+        rows, "candidate string, n_train bigint, n_test bigint, accuracy double, published boolean, version int"
+    )
+
+
 def anomaly_rate_by_device_hour(spark: SparkSession, data_dir: str, name: str = clf.MODEL_NAME) -> DataFrame:
     """Share of readings the newest model flags, per device and arrival hour."""
     scored = _scored_readings(spark, data_dir, name)
