@@ -49,7 +49,8 @@ def hub_to_curated_ingest(
 
 def curated_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The curated rows of a stored table, without the name of the batch that they came with."""
-    return spark.read.schema(CURATED).format(fmt).load(path)
+    columns = [field.split()[0] for field in CURATED.split(", ")]
+    return spark.read.schema(CURATED).format(fmt).load(path).select(columns)
 
 
 def curated_partition_backfill(
