@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermohub.functions.envelope import device_id
 from thermohub.operators.messages import DIRECT_DEVICE_PREFIX
 from thermohub.operators.segments import segmented
 
@@ -22,11 +23,12 @@ def counting_commands(commands: DataFrame) -> DataFrame:
     return commands.where(F.col("command").isin(START, STOP))
 
 
-def start_stop_gate(samples: DataFrame, commands: DataFrame) -> DataFrame:
+def start_stop_gate(samples: DataFrame, commands: DataFrame, materialize: bool = True) -> DataFrame:
     """Samples taken while the device's latest command at or before them is not 'stop'.
 
     Commands come before samples at the same instant; among commands at one
     instant the higher command_id is later. No command yet means the device is on.
+    The input is read twice; turn ``materialize`` off where it is a stored table.
     """
     cmds = counting_commands(commands).select(
         "device_id",
@@ -44,7 +46,9 @@ def start_stop_gate(samples: DataFrame, commands: DataFrame) -> DataFrame:
         F.struct(*samples.columns).alias("sample"),
     )
     events = cmds.withColumn("sample", F.lit(None).cast(smp.schema["sample"].dataType)).unionByName(smp)
-    governed = segmented(events, ["device_id"], "t", ["t", "kind", "id"], [("last", "state", "governing")])
+    governed = segmented(
+        events, ["device_id"], "t", ["t", "kind", "id"], [("last", "state", "governing")], materialize=materialize
+    )
     return (
         governed.where((F.col("kind") == 1) & (F.col("governing").isNull() | (F.col("governing") == START)))
         .select("sample.*")
@@ -104,3 +108,35 @@ def command_state_intervals(commands: DataFrame) -> DataFrame:
         .select("device_id", F.lit("on").alias("state"), F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
     )
     return initial.unionByName(changes.select("device_id", "state", "valid_from", "valid_to"))
+
+
+def stop_command_check(envelopes: DataFrame, commands: DataFrame) -> DataFrame:
+    """Every period in which a device was told to be off, and the messages that it sent all the same.
+
+    A message's time is when it was created, or when it arrived if that is unknown. Rows of one
+    position in the log count once; those without a device are left out.
+    """
+    changes = command_state_intervals(commands).where(F.col("valid_from").isNotNull())
+    periods = changes.where("state = 'off'").select(
+        "device_id", F.col("valid_from").alias("stopped_at"), F.col("valid_to").alias("restarted_at")
+    )
+    told = changes.select(
+        "device_id", F.col("valid_from").alias("t"), F.lit(0).alias("kind"), F.struct("state", "valid_from").alias("told")
+    )
+    sent = (
+        envelopes.select("partition", "offset", device_id().alias("device_id"), F.coalesce("created_time", "enqueued_time").alias("t"))
+        .where(F.col("device_id").isNotNull())
+        .distinct()
+        .join(periods.select("device_id").distinct(), "device_id", "left_semi")
+        .select("device_id", "t", F.lit(1).alias("kind"))
+    )
+    events = told.unionByName(sent, allowMissingColumns=True)
+    governed = segmented(events, ["device_id"], "t", ["t", "kind"], [("last", "told", "standing")])
+    counts = (
+        governed.where("kind = 1 and standing.state = 'off'")
+        .groupBy("device_id", F.col("standing.valid_from").alias("stopped_at"))
+        .agg(F.count(F.lit(1)).alias("n_messages"), F.max("t").alias("last_sent"))
+    )
+    return periods.join(counts, ["device_id", "stopped_at"], "left").select(
+        "device_id", "stopped_at", "restarted_at", F.coalesce("n_messages", F.lit(0)).alias("n_messages"), "last_sent"
+    )

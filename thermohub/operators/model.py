@@ -71,6 +71,21 @@ def model_versions(registry: DataFrame, name: str = MODEL_NAME) -> list[LinearMo
     return [_to_model(r) for r in rows]
 
 
+def versions_in_force(registry: DataFrame, name: str = MODEL_NAME) -> list[tuple[int, LinearModel]]:
+    """The versions that were the highest when they were registered, oldest first.
+
+    Each comes with its registration time in microseconds. An unregistered name is an error.
+    """
+    rows = registry.where(F.col("name") == F.lit(name)).withColumn("since", F.unix_micros("registered_at"))
+    found: list[tuple[int, LinearModel]] = []
+    for row in rows.orderBy("since", "version").collect():
+        if not found or row["version"] > found[-1][1].version:
+            found.append((row["since"], _to_model(row)))
+    if not found:
+        raise LookupError(f"model {name!r} is not registered")
+    return found
+
+
 def next_version(registry: DataFrame, name: str) -> int:
     """One more than the highest version of exactly ``name``, else 1."""
     top = registry.where(F.col("name") == F.lit(name)).agg(F.max("version")).collect()[0][0]

@@ -42,10 +42,12 @@ JOBS: dict[str, Job] = {
     "expired_message_summary": telemetry.expired_message_summary,
     "sensor_fault_readings": telemetry.sensor_fault_readings,
     "alert_property_mismatch": telemetry.alert_property_mismatch,
+    "sensor_level_shifts": telemetry.sensor_level_shifts,
     # device logs
     "start_stop_gate": devices.start_stop_gate,
     "message_sequence": devices.message_sequence,
     "command_state_intervals": devices.command_state_intervals,
+    "stop_command_check": devices.stop_command_check,
     "sensor_read_failure_rate": devices.sensor_read_failure_rate,
     "reading_replay_encode": devices.reading_replay_encode,
     # classifier
@@ -85,6 +87,7 @@ JOBS: dict[str, Job] = {
     "stream_device_last_seen": streams.stream_device_last_seen,
     "stream_offline_alerts": streams.stream_offline_alerts,
     "live_telemetry_service": streams.live_telemetry_service,
+    "live_start_stop_gate": streams.live_start_stop_gate,
     # end to end
     "score_and_monitor_flow": flows.score_and_monitor_flow,
 }

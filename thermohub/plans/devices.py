@@ -34,3 +34,8 @@ def reading_replay_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged samples re-encoded as the messages their devices would send."""
     encoded = encode.reading_replay_encode(tables.sensor_samples(spark, data_dir))
     return encoded.drop("sampled_at")
+
+
+def stop_command_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that devices sent while they were told to be off."""
+    return commands.stop_command_check(tables.hub_messages(spark, data_dir), tables.device_commands(spark, data_dir))

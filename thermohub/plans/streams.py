@@ -18,7 +18,7 @@ from thermohub.operators.messages import OFFLINE_LIMIT_SECONDS
 from thermohub.operators.readings import OLDER_COLUMNS, curated_telemetry
 from thermohub.sources import partitions, sinks, tables
 from thermohub.sources.workspace import run_folder
-from thermohub.streaming import jobs, silences
+from thermohub.streaming import handover, jobs, live_gate, live_scoring, silences
 from thermohub.streaming.changelog import current_snapshots, current_state, read_changelog
 
 
@@ -299,3 +299,29 @@ def live_telemetry_service(
     return archived.unionByName(others).groupBy("day").agg(
         *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("archived", "expired", "rejected", "stored")]
     )
+
+
+def archive_then_live_ingest(spark: SparkSession, archive: str, source: str, work_dir: str | None = None) -> DataFrame:
+    """A new curated table from the raw archive and, after its end, from the log."""
+    work = work_dir or run_folder(spark, "archive-then-live")
+    table = f"{work}/curated"
+    sinks.run_to_end(handover.archive_then_live(spark, archive, source, table, f"{work}/_checkpoint"))
+    return spark.read.schema(f"origin string, {CURATED}").parquet(table).select("origin", *curated_table(spark, table).columns)
+
+
+def live_model_upgrade(spark: SparkSession, source: str, registry: str, name: str = clf.MODEL_NAME, work_dir: str | None = None) -> DataFrame:
+    """The log's readings, each scored with the newest model version of its arrival time."""
+    work = work_dir or run_folder(spark, "model-upgrade")
+    sinks.run_to_end(
+        live_scoring.score_with_upgrades(spark, source, registry, f"{work}/scored", f"{work}/rejects", f"{work}/_checkpoint", name)
+    )
+    return spark.read.parquet(f"{work}/scored").drop(*live_scoring.BY_DATE, partitions.BATCH)
+
+
+def live_start_stop_gate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The samples that pass the gate after samples and commands have both been read as streams."""
+    work = work_dir or run_folder(spark, "live-gate")
+    logs = [tables.table_path(data_dir, name) for name in ("sensor_samples", "device_commands")]
+    sinks.run_to_end(live_gate.gate_samples(spark, *logs, f"{work}/passing", f"{work}/arrived", f"{work}/_checkpoint"))
+    passing = spark.read.schema(tables.SENSOR_SAMPLES).parquet(f"{work}/passing")
+    return passing.select("sample_id", "device_id", "sampled_at", "temperature", "humidity")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermohub.operators import messages, readings, routing, series
+from thermohub.operators import level_shifts, messages, readings, routing, series
 from thermohub.sources import sinks, tables
 from thermohub.sources.workspace import run_folder
 
@@ -185,3 +185,8 @@ def sensor_fault_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_property_mismatch(spark: SparkSession, data_dir: str, threshold: float = readings.ALERT_THRESHOLD) -> DataFrame:
     """Direct devices' own alert flags checked against the alert rule."""
     return readings.alert_property_mismatch(_hub(spark, data_dir), threshold)
+
+
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each device's temperature and humidity level changed most."""
+    return level_shifts.level_shifts(level_shifts.measured_values(_hub(spark, data_dir)))

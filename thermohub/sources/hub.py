@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermohub.functions.envelope import body_text, device_id
 from thermohub.sources.sinks import file_kind
@@ -24,6 +25,16 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a table that grows by files under ``path``. ``max_files_per_trigger`` bounds a micro-batch."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(_stream_path(spark, path))
+
+
 def hub_stream(
     spark: SparkSession,
     path: str,
@@ -35,10 +46,7 @@ def hub_stream(
     The envelope schema is declared, never inferred. ``max_files_per_trigger``
     bounds the size of each micro-batch (back-pressure).
     """
-    reader = spark.readStream.schema(ENVELOPE).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(_stream_path(spark, path))
+    return file_stream(spark, path, ENVELOPE, fmt, max_files_per_trigger)
 
 
 def broker_stream(spark: SparkSession, options: Mapping[str, str], fmt: str = "kafka") -> DataFrame:
@@ -72,11 +80,12 @@ def broker_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_offsets(spark: SparkSession, path: str) -> dict[int, int]:
+def latest_offsets(spark: SparkSession, path: str, fmt: str = "parquet") -> dict[int, int]:
     """Highest offset per hub partition currently in the log (one small row per partition)."""
     rows = (
         spark.read.schema(ENVELOPE)
-        .parquet(path)
+        .format(fmt)
+        .load(path)
         .groupBy("partition")
         .agg(F.max("offset").alias("last"))
         .collect()
@@ -84,10 +93,10 @@ def latest_offsets(spark: SparkSession, path: str) -> dict[int, int]:
     return {r["partition"]: r["last"] for r in rows if r["partition"] is not None}
 
 
-def first_seen_end(spark: SparkSession, path: str, folder: str) -> dict[int, int]:
+def first_seen_end(spark: SparkSession, path: str, folder: str, fmt: str = "parquet") -> dict[int, int]:
     """The log's end when this was first asked with ``folder``, which keeps the answer."""
     if file_kind(spark, f"{folder}/_SUCCESS") is None:
-        rows = list(latest_offsets(spark, path).items())
+        rows = list(latest_offsets(spark, path, fmt).items())
         spark.createDataFrame(rows, "partition int, offset long").coalesce(1).write.mode("overwrite").parquet(folder)
     return {r["partition"]: r["offset"] for r in spark.read.parquet(folder).collect()}
 

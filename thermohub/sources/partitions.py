@@ -101,21 +101,28 @@ def batch_sink(
     return sinks.triggered(writer, available_now, processing_time).start()
 
 
+def append_batch(
+    rows: DataFrame, name: str, again: bool, path: str, partition_by: Sequence[str], fmt: str = "parquet"
+) -> None:
+    """Append the rows of micro-batch ``name``, in place of what a stopped run left of that batch."""
+    spark, rows = rows.sparkSession, rows.withColumn(BATCH, F.lit(name))
+    if again and sinks.path_exists(spark, path):
+        finish_interrupted(spark, path, fmt)
+        table = spark.read.schema(rows.schema).format(fmt).load(path)
+        cut_off = table.where(F.col(BATCH) == name).select(*partition_by).distinct()
+        if not cut_off.isEmpty():
+            others = table.join(cut_off, list(partition_by), "left_semi").where(~F.col(BATCH).eqNullSafe(F.lit(name)))
+            replace(others, path, partition_by, cut_off, fmt)
+    sinks.by_partition(rows, partition_by).write.mode("append").format(fmt).partitionBy(*partition_by).save(path)
+
+
 def append_stream(
     stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str], fmt: str = "parquet", **trigger
 ) -> StreamingQuery:
     """Append a stream to a partitioned table that other jobs may rewrite between its runs."""
 
     def write(batch: DataFrame, name: str, again: bool) -> None:
-        spark, rows = batch.sparkSession, batch.withColumn(BATCH, F.lit(name))
-        if again and sinks.path_exists(spark, path):
-            finish_interrupted(spark, path, fmt)
-            table = spark.read.schema(rows.schema).format(fmt).load(path)
-            cut_off = table.where(F.col(BATCH) == name).select(*partition_by).distinct()
-            if not cut_off.isEmpty():
-                others = table.join(cut_off, list(partition_by), "left_semi").where(~F.col(BATCH).eqNullSafe(F.lit(name)))
-                replace(others, path, partition_by, cut_off, fmt)
-        sinks.by_partition(rows, partition_by).write.mode("append").format(fmt).partitionBy(*partition_by).save(path)
+        append_batch(batch, name, again, path, partition_by, fmt)
 
     return batch_sink(stream, checkpoint, write, **trigger)
 
