@@ -102,3 +102,20 @@ def test_an_older_table_is_merged_once(spark, tmp_path):
             (0, 4, 0), (0, 5, 1), (0, 5, 1), (3, 5, 1), (3, 5, 2), (4, 6, 0),
         ]
     assert streams.older_table_merge(spark, older, str(tmp_path / "new")).count() == 5
+
+
+def test_repair_between_two_runs_of_the_ingest(spark, tmp_path):
+    source, table, ckpt = (str(tmp_path / name) for name in ("hub_messages.parquet", "t", "ck"))
+    ingest = lambda: sinks.run_to_end(jobs.ingest_curated(spark, source, table, ckpt))
+    land(spark, tmp_path, [reading(1, 4), reading(1, 4), reading(2, 5), reading(3, 6)])
+    ingest()
+    # one copy is lost, an hour is gone, and another has a row that no message explains
+    kept = spark.read.parquet(table).where("message_id != 2").dropDuplicates(["message_id"])
+    other = kept.where("message_id = 3").selectExpr("* except (hour_enqueued, enqueued_time)", "7 as hour_enqueued", "enqueued_time + interval 7 hours as enqueued_time")
+    partitions.replace(kept.unionByName(other), table, sinks.CURATED_PARTITIONS, scope=spark.read.parquet(table))
+    repair = lambda: sorted(tuple(r) for r in streams.curated_table_repair(spark, spark.read.parquet(source), table).collect())
+    assert [(day.day, hour, missing, extra) for day, hour, missing, extra in repair()] == [(4, 0, 1, 0), (5, 0, 1, 0), (6, 7, 0, 1)]
+    assert repair() == []
+    land(spark, tmp_path, [reading(4, 6)])
+    ingest()
+    assert ids(spark.read.parquet(table)) == [1, 1, 2, 3, 4]

@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermohub.functions.envelope import device_id, message_id, utc_date
+from thermohub.functions.envelope import device_id, message_id, utc_date, utc_hour
 from thermohub.operators import model as clf
 from thermohub.operators.messages import OFFLINE_LIMIT_SECONDS
 from thermohub.operators.readings import OLDER_COLUMNS, curated_telemetry
@@ -100,6 +100,43 @@ def curated_table_compaction(
     )
 
 
+def curated_table_repair(spark: SparkSession, messages: DataFrame, table_path: str) -> DataFrame:
+    """Find the hours in which the curated table differs from the messages, and rebuild only those.
+
+    Hours are compared by a checksum first, so only the rows of those that differ are matched one by
+    one. Returns how many rows each of these hours lacked and how many it had too many. A second run
+    finds none. The ingest must have caught up with the messages and be stopped meanwhile; it goes on
+    from its checkpoint afterwards.
+    """
+    partitions.finish_interrupted(spark, table_path)
+    hour = list(sinks.CURATED_PARTITIONS)
+    wanted, stored = curated_telemetry(messages), curated_table(spark, table_path)
+    columns = wanted.columns
+
+    def checksums(rows: DataFrame, name: str) -> DataFrame:
+        # the hash of a row passes over nulls, so their places are hashed as well
+        row = F.xxhash64(*columns, *[F.isnull(column) for column in columns])
+        return rows.groupBy(*hour).agg(F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)"))).alias(name))
+
+    both = checksums(wanted, "wanted").join(checksums(stored, "stored"), hour, "full")
+    suspect = both.where(~F.col("wanted").eqNullSafe(F.col("stored"))).select(*hour)
+    suspect = spark.createDataFrame(suspect.collect(), suspect.schema)  # at most one row per hour
+    of_hour = (utc_date("enqueued_time") == F.col(hour[0])) & (utc_hour("enqueued_time") == F.col(hour[1]))
+    wanted = curated_telemetry(messages.join(F.broadcast(suspect), of_hour, "left_semi"))
+    stored = stored.join(F.broadcast(suspect), hour, "left_semi")
+    surplus = (
+        wanted.withColumn("n", F.lit(1)).unionByName(stored.withColumn("n", F.lit(-1)))
+        .groupBy(*columns).agg(F.sum("n").alias("n")).where("n != 0")
+    )
+    found = surplus.groupBy(*hour).agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("n_missing"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("n_extra")
+    )
+    found = spark.createDataFrame(found.collect(), found.schema)  # as it was before the repair
+    if not found.isEmpty():
+        partitions.replace(wanted.withColumn(partitions.BATCH, F.lit(None).cast("string")), table_path, hour, scope=suspect)
+    return found
+
+
 def older_table_merge(spark: SparkSession, older_path: str, table_path: str) -> DataFrame:
     """Add to the curated table what only the table of the older ingest holds.
 
