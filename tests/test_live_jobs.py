@@ -1,8 +1,10 @@
 """Jobs that carry on across a seam: from archive to log, to a newer model, to a late command. All rows are made up."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import T0, envelope, envelopes
 from tests.test_restarts import land, reading
@@ -12,7 +14,7 @@ from thermohub.operators.level_shifts import level_shifts, measured_values
 from thermohub.operators.model import registry_row
 from thermohub.plans import streams
 from thermohub.sources import partitions, sinks, tables
-from thermohub.streaming import live_scoring
+from thermohub.streaming import live_scoring, silences
 
 
 def archive(spark, folder, rows):
@@ -152,3 +154,21 @@ def test_level_shift_by_hand(spark):
     assert t.explained == pytest.approx(150 / (150 + 4 / 3))
     # a level that never changes is split at the first chance
     assert ((h.shift_date - T0.date()).days, h.explained) == (2, 0.0)
+
+
+def test_silences_do_not_depend_on_the_order_of_messages(spark, tmp_path):
+    rng = random.Random(4)
+    minutes = [(rng.choice("ab"), rng.randrange(5 * 24 * 60)) for _ in range(60)] + [(None, 5 * 24 * 60)]
+    rng.shuffle(minutes)
+    limit, clock, expected = 300, max(m for _, m in minutes), []
+    for device, minute in set(minutes):
+        followed = any(d == device and minute < m <= minute + limit for d, m in minutes)
+        if device and not followed and minute + limit < clock:
+            expected.append((device, minute))
+    source, out, ckpt = (str(tmp_path / name) for name in ("hub_messages.parquet", "out", "ck"))
+    for start in range(0, len(minutes), 21):
+        land(spark, tmp_path, [envelope(None, offset=i, enqueued=at(m), device=d) for i, (d, m) in enumerate(minutes[start : start + 21])])
+    sinks.run_to_end(silences.offline_alerts(spark, source, out, ckpt, limit * 60, max_files_per_trigger=1))
+    seen = F.unix_timestamp("last_seen") - int(T0.timestamp())
+    found = silences.standing_alerts(spark, out).select("device_id", (seen / 60).cast("int"))
+    assert len(expected) > 10 and sorted(tuple(r) for r in found.collect()) == sorted(expected)

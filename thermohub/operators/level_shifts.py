@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermohub.functions.envelope import body_text, device_id, utc_date
@@ -47,7 +47,7 @@ def level_shifts(values: DataFrame) -> DataFrame:
     earlier = sensor.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     later = sensor.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
 
-    def mean(side) -> F.Column:
+    def mean(side) -> Column:
         return F.sum(F.col("n") * F.col("mean")).over(side) / F.sum("n").over(side)
 
     splits = daily.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,9 +30,9 @@ def archive_then_live(
     end = first_seen_end(spark, archive, f"{checkpoint}/archive-end", sinks.AVRO_FORMAT)
     after_archive = F.lit(True) if not end else start_position_filter("latest", current_latest=end)
 
-    def curated(path: str, fmt: str, part, origin: str, **how) -> StreamingQuery:
+    def curated(path: str, fmt: str, part: Column, origin: str, **how) -> StreamingQuery:
         messages = hub_stream(spark, path, fmt, max_files_per_trigger).where(part)
-        rows: DataFrame = curated_telemetry(messages).withColumn("origin", F.lit(origin))
+        rows = curated_telemetry(messages).withColumn("origin", F.lit(origin))
         return partitions.append_stream(rows, table_path, f"{checkpoint}/{origin}", sinks.CURATED_PARTITIONS, **how)
 
     sinks.run_to_end(curated(archive, sinks.AVRO_FORMAT, ~after_archive, "archive"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from thermohub.sources.tables import DEVICE_COMMANDS, SENSOR_SAMPLES
 DAY = "day"
 
 
-def _of_batch(name: str):
+def _of_batch(name: str) -> Column:
     return F.col(partitions.BATCH) == F.lit(name)
 
 

@@ -8,7 +8,7 @@ however long the history is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,7 +54,7 @@ def silences(runs: DataFrame, threshold: int, clock: int) -> DataFrame:
     return silent.select("device_id", F.timestamp_micros("last").alias("last_seen"), F.timestamp_micros(until).alias("alert_time"), DAY)
 
 
-def _day(micros) -> F.Column:
+def _day(micros) -> Column:
     return utc_date(F.timestamp_micros(micros))
 
 
