@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD, documents, prose
-from thermohub.llm.shingle_join import near_copies, runs_for
+from thermohub.llm import shingle_join
+from thermohub.llm.shingle_join import least_agreeing, near_copies, runs_for
 
 
 def edited(words: list[str], edits: int, seed: int) -> str:
@@ -59,3 +60,26 @@ def test_an_empty_table_gives_an_empty_result(spark):
 
 def test_more_recall_takes_more_runs():
     assert runs_for(0.9, 0.8) < runs_for(0.9999, 0.8)
+
+
+def test_only_texts_with_a_likely_partner_are_compared_in_full(spark, monkeypatch):
+    """Texts that merely share a line meet in many groups; their sets must not be sent to each of these."""
+    compared, compare = [], shingle_join.compare_cells
+
+    def counting(dealt, payload, *how, **more):
+        if "shingles" in payload.columns:
+            compared.append({r.id for r in dealt.join(payload, "id").select("id").collect()})
+        return compare(dealt, payload, *how, **more)
+
+    monkeypatch.setattr(shingle_join, "compare_cells", counting)
+    line = " ".join(prose(7, 40))
+    rows = [(i, f"{line} {' '.join(prose(100 + i, 60))}") for i in range(60)]
+    rows += [(100 + k, edited(prose(5, 120), k, k)) for k in range(3)]
+    result = near_copies(documents(spark, rows)).where("n_links > 0").collect()
+    assert {r.doc_id for r in result} == {100, 101, 102}
+    assert len(compared[0]) == 3
+
+
+def test_few_similar_pairs_have_less_agreeing_tokens():
+    assert least_agreeing(39, 0.8, 1e-5) < least_agreeing(39, 0.8, 1e-2) < 0.8 * 39
+    assert least_agreeing(10, 0.8, 0) == 0

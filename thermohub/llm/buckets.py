@@ -59,30 +59,30 @@ def compare_cells(
     ``payload`` has one row per id with what the comparison needs; ``copies``, how many rows the id
     stands for; and ``keys``, its bucket in each table. ``compare`` takes a cell's rows and returns
     two arrays of row numbers, the linked pairs. Two ids that meet in several tables count in the
-    first. Returns id, links (copies on the other end of its links) and root, the smallest id of its
-    linked group within a cell; one row per id and cell.
+    first. Returns cell, id, links (copies on the other end of its links) and root, the smallest id of
+    its linked group within the cell; one row per id and cell.
     """
     dealt = stored(dealt, "cells")
     packs = max(1, -(-dealt.count() // pack_rows))
-    schema = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
+    schema = pa.schema([("cell", pa.int64()), ("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
 
     def compare_pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("cell")
         cell = table["cell"].to_numpy()
         bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
-        found = [np.empty((3, 0), np.int64)]
+        found = [np.empty((4, 0), np.int64)]
         for start, end in zip(bounds[:-1], bounds[1:], strict=True):
             if end - start > 1:
                 rows = table.slice(start, end - start)
                 left, right = first_meetings(rows, *compare(rows))
                 if len(left):
-                    found.append(summed(rows["id"].to_numpy(), rows["copies"].to_numpy(), left, right))
+                    linked = summed(rows["id"].to_numpy(), rows["copies"].to_numpy(), left, right)
+                    found.append(np.vstack([np.full(linked.shape[1], cell[start]), linked]))
         release_memory()
-        ids, links, roots = np.concatenate(found, axis=1)
-        return pa.table([ids, links, roots], schema=schema)
+        return pa.table(list(np.concatenate(found, axis=1)), schema=schema)
 
     rows = dealt.join(payload, "id").withColumn("pack", F.pmod("cell", F.lit(packs)))
-    return rows.groupBy("pack").applyInArrow(compare_pack, "id long, links long, root long")
+    return rows.groupBy("pack").applyInArrow(compare_pack, "cell long, id long, links long, root long")
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

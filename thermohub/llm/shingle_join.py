@@ -4,7 +4,8 @@ Every document is the set of its runs of five words. In each run of the join, th
 a shared token that they sample; groups that are still large are split again by a further token,
 and groups that are small, or at the end of the path, are compared in full. A pair survives a split
 with a probability equal to its similarity, so enough independent runs find any given share of the
-similar pairs.
+similar pairs. The tokens that two sets sample alike also tell how similar the sets may be, so only
+sets with a likely partner are brought together to be compared in full.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Share of the pairs at the very threshold that are found; more similar pairs are missed less.
 RECALL = 0.9999
+#: Share of the missed pairs that may be missed because too few of their sampled tokens agree.
+UNLIKELY = 0.1
 #: Tokens on the longest path, and the size up to which a group is compared without another split.
 DEPTH = 3
 SMALL = 1000
@@ -39,6 +42,16 @@ def runs_for(recall: float, similarity: float, depth: int = DEPTH) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
 
 
+def least_agreeing(samples: int, similarity: float, missed: float) -> int:
+    """How many of the sampled tokens agree at least, in all but the share ``missed`` of the pairs of that similarity."""
+    below = 0.0
+    for count in range(samples):
+        below += math.comb(samples, count) * similarity**count * (1 - similarity) ** (samples - count)
+        if below > missed:
+            return count
+    return samples
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(FACTOR)
     return values ^ (values >> np.uint64(29))
@@ -80,7 +93,7 @@ def sampled_tokens(tokens: np.ndarray, count: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, runs: int, depth: int) -> DataFrame:
-    """doc_id, set_key (null without words), the set as 32-bit hashes, and the tokens of each run's path."""
+    """doc_id, set_key (null without words), the set as 32-bit hashes, the tokens of each run's path, and their last bytes."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,13 +111,14 @@ def shingle_sets(docs: DataFrame, runs: int, depth: int) -> DataFrame:
                     pa.array(keys, pa.binary()),
                     pa.ListArray.from_arrays(bounds, np.concatenate(sets)),
                     pa.ListArray.from_arrays(steps, np.concatenate(paths)),
+                    pa.array([path.astype(np.uint8).tobytes() for path in paths], pa.binary()),
                 ],
-                names=["doc_id", "set_key", "shingles", "tokens"],
+                names=["doc_id", "set_key", "shingles", "tokens", "sketch"],
             )
             release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, set_key binary, shingles array<int>, tokens array<long>"
+    schema = f"doc_id {kind}, set_key binary, shingles array<int>, tokens array<long>, sketch binary"
     return docs.select("doc_id", "text").mapInArrow(extract, schema)
 
 
@@ -121,6 +135,15 @@ def chosen_paths(sets: DataFrame, runs: int, depth: int, small: int) -> DataFram
     return paths.drop("path")
 
 
+def likely_pairs(cell: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a cell's sets of whose sampled tokens at least that many agree."""
+    sketches = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint8).reshape(len(cell), -1)
+    agreeing = np.zeros((len(cell), len(cell)), np.uint16)
+    for tokens in np.ascontiguousarray(sketches.T):
+        agreeing += tokens[:, None] == tokens
+    return np.nonzero(np.triu(agreeing >= least, 1))
+
+
 def similar_sets(cell: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a cell's sets with at least that Jaccard similarity."""
     sets = cell["shingles"].combine_chunks()
@@ -151,28 +174,31 @@ def near_copies(
     part; a group of nothing else has a null component_id, and its rows are kept. Rows that repeat
     a doc_id count each. Other columns are ignored. An empty table gives an empty result.
     """
-    runs = runs_for(recall, similarity, depth)
+    missed = 1 - recall
+    runs = runs_for(1 - (1 - UNLIKELY) * missed, similarity, depth)
+    agreeing = least_agreeing(runs * depth, similarity, UNLIKELY * missed)
     rows = stored(shingle_sets(docs, runs, depth).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
-    classes = stored(
-        rows.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("id"), F.count(F.lit(1)).alias("copies")),
-        "equal-sets",
-    )
-    sets = rows.select(F.col("row").alias("id"), "tokens").join(classes.select("id"), "id")
-    members = stored(chosen_paths(sets, runs, depth, small), "paths")
+    one = F.min("row").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")
+    classes = stored(rows.where("set_key is not null").groupBy("set_key").agg(*one), "equal-sets")
+    members = stored(chosen_paths(classes.select("id", "tokens"), runs, depth, small), "paths")
     keys = members.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("table", "bucket")))["bucket"].alias("keys"))
-    dealt = cells(members).join(classes.select("id", "copies"), "id")
+    keys = stored(keys, "keys")
+    dealt = stored(cells(members).join(classes.select("id", "copies"), "id"), "meetings")
+    sketches = classes.select("id", "sketch").join(keys, "id")
+    likely = stored(compare_cells(dealt, sketches, lambda cell: likely_pairs(cell, agreeing)), "likely")
+    close = dealt.join(likely.select("cell", "id"), ["cell", "id"], "left_semi").join(keys, "id")
     mean = rows.agg(F.avg(F.size("shingles"))).first()[0] or 1
     found = stored(
         compare_cells(
-            dealt,
-            rows.select(F.col("row").alias("id"), "shingles").join(keys, "id"),
+            close,
+            rows.select(F.col("row").alias("id"), "shingles"),
             lambda cell: similar_sets(cell, similarity),
             pack_rows=max(1, int(PACK_SHINGLES / max(1, mean))),
         ),
         "links",
     )
     groups = found.groupBy("id").agg(F.sum("links").alias("links")).join(components(found), "id", "left")
-    discard(members)
+    discard(members, keys, dealt, likely)
     linked = classes.join(groups, "id", "left").select(
         "set_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component")
     )
