@@ -119,3 +119,17 @@ def test_repair_between_two_runs_of_the_ingest(spark, tmp_path):
     land(spark, tmp_path, [reading(4, 6)])
     ingest()
     assert ids(spark.read.parquet(table)) == [1, 1, 2, 3, 4]
+
+
+def test_rewritten_rows_are_shuffled_once(spark):
+    """The number of files per partition is a small table, so it goes to the rows, not the rows to it."""
+    rows, key = spark.range(1000).selectExpr("id", "id % 7 AS hour"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        dealt = partitions._dealt_out(rows, ["hour"], 10.0, 1000)
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(dealt.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set(key, before)

@@ -51,17 +51,21 @@ def _note(spark: SparkSession, path: str, change: tuple, applied: bool) -> None:
     sinks.append_table(spark.createDataFrame([(*change, applied)], CHANGE).coalesce(1), f"{path}_changes/journal")
 
 
+def _dealt_out(staged: DataFrame, partition_by: Sequence[str], row_bytes: float, target_bytes: int) -> DataFrame:
+    """The rows of each partition together; those of a partition beyond the target size in several files."""
+    sizes = staged.groupBy(*partition_by).agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * row_bytes / target_bytes)).alias("_files"))
+    # one row per partition, so the staged rows are shuffled once only
+    dealt = staged.join(F.broadcast(sizes), list(partition_by)).withColumn("_file", F.floor(F.rand(1) * F.col("_files")))
+    return dealt.repartition(*partition_by, "_file").select(*staged.columns)
+
+
 def _apply(spark: SparkSession, path: str, change: tuple, fmt: str) -> None:
     run, partition_by, emptied, target_bytes = change
     staged = spark.read.format(fmt).load(f"{path}_changes/{run}")
     files = staged.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size"))
     row_bytes = (files.first()[0] or 0) / max(1, staged.count())
-    # a partition beyond the target size is dealt out to several files
-    sizes = staged.groupBy(*partition_by).agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * row_bytes / target_bytes)).alias("_files"))
-    dealt = staged.join(sizes, list(partition_by)).withColumn("_file", F.floor(F.rand(1) * F.col("_files")))
     (
-        dealt.repartition(*partition_by, "_file")
-        .select(*staged.columns)
+        _dealt_out(staged, partition_by, row_bytes, target_bytes)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
